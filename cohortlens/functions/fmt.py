@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 def fixed(c: Column, decimals: int) -> Column:
     """Number with a fixed count of decimals and no grouping separators; NULL stays NULL."""
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
-    return F.format_number(c, pattern)
+    return format_pattern(c, pattern)
+
+
+def format_pattern(c: Column, pattern: str) -> Column:
+    """``format_number`` with a DecimalFormat pattern (half-even rounding, no grouping)."""
+    return F.call_function("format_number", c, F.lit(pattern))
 
 
 def mean_sd_cell(mean: Column, sd: Column) -> Column:

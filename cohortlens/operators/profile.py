@@ -20,7 +20,7 @@ from cohortlens.functions.text import strip_text
 
 PERCENTILES = (("p01", 0.01), ("p05", 0.05), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99))
 MISSING_LABEL = "<MISSING>"
-APPROX_RSD = 0.01
+APPROX_RSD = 0.02
 APPROX_ACCURACY = 10000
 
 
@@ -256,10 +256,14 @@ def normalize_name_text(text: str) -> str:
 
 
 def approx_missing_report(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = APPROX_RSD) -> DataFrame:
-    """Exact missingness and HyperLogLog++ distinct counts of non-missing values, in one pass."""
+    """Exact missingness and HyperLogLog++ distinct counts of non-missing values.
+
+    Values are unpivoted to (column, text) and sketched per column, so each task keeps one small
+    sketch per column and only those sketches are shuffled.
+    """
     columns = list(columns) if columns is not None else df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(columns):
+    structs = []
+    for name in columns:
         dt = df.schema[name].dataType
         c = _c(name)
         if isinstance(dt, (DoubleType, FloatType)):
@@ -268,13 +272,16 @@ def approx_missing_report(df: DataFrame, columns: Sequence[str] | None = None, r
             present = c.isNotNull() & (strip_text(c) != "")
         else:
             present = c.isNotNull()
-        aggs += [F.count_if(~present).alias(f"m{i}"), F.approx_count_distinct(F.when(present, c), rsd).alias(f"d{i}")]
-    one = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(n).alias("column"), F.col("_rows").cast("long").alias("rows"),
-                              F.col(f"m{i}").cast("long").alias("missing"),
-                              safe_ratio(F.col(f"m{i}"), F.col("_rows")).alias("missing_share"),
-                              F.col(f"d{i}").cast("long").alias("approx_distinct")) for i, n in enumerate(columns)])
-    return one.select(F.explode(rows).alias("r")).select("r.*")
+        structs.append(F.struct(F.lit(name).alias("column"), F.when(present, c.cast("string")).alias("v")))
+    long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    per = long.groupBy("column").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("missing"),
+                                     F.approx_count_distinct("v", rsd).alias("approx_distinct"))
+    meta = _dtypes(df, columns)
+    return (F.broadcast(meta).join(per, "column")
+            .select("column", F.col("rows").cast("long"), F.col("missing").cast("long"),
+                    safe_ratio(F.col("missing"), F.col("rows")).alias("missing_share"),
+                    F.col("approx_distinct").cast("long"), "position")
+            .orderBy("position").drop("position"))
 
 
 def approx_numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators import clean, labels, periods
-from cohortlens.functions.text import strip_text
 
 
 def interim_stage(raw: DataFrame, with_duplicate_flag: bool = True, **skew) -> DataFrame:

@@ -11,7 +11,8 @@ OUTPUT_ROOT_KEY = "spark.cohortlens.outputRoot"
 
 
 def build_session(master: str | None = None, app_name: str = "cohortlens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC, zone-less time handling."""
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "cohortlens",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
