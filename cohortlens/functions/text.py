@@ -7,9 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the ASCII separators U+001C..U+001F, which Python's str.strip also removes.
-WHITE_SPACE_CLASS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"(?U)^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# Characters stripped from both ends of text: Unicode white space (tab to carriage return, space,
+# next line, no-break space, ogham space, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space) plus the ASCII separators
+# U+001C to U+001F, which Python's str.strip also removes.
+WHITE_SPACE_CODE_POINTS = (list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x85, 0xA0, 0x1680]
+                           + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE_CHARS = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 
 def col_of(c: Column | str) -> Column:
@@ -17,8 +21,11 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, no-break and ideographic spaces too)."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space (tabs, no-break and ideographic spaces too).
+
+    ``btrim`` with a character set runs as generated code, several times faster than a regex.
+    """
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

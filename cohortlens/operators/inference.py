@@ -110,14 +110,25 @@ def _std_columns(predictors: Sequence[str], means: np.ndarray, sds: np.ndarray)
     return [F.lit(1.0)] + [(_c(p) - F.lit(float(m))) / F.lit(float(s)) for p, m, s in zip(predictors, means, sds)]
 
 
-def _linear(xs: list[Column], b: np.ndarray) -> Column:
+def _linear(xs: list[Column], b: list[Column]) -> Column:
     eta = None
     for x, coef in zip(xs, b):
-        term = x * F.lit(float(coef))
+        term = x * coef
         eta = term if eta is None else eta + term
     return eta
 
 
+def _with_coefficients(df: DataFrame, values: np.ndarray, prefix: str) -> tuple[DataFrame, list[Column]]:
+    """Attach the current coefficients as a broadcast one-row table.
+
+    Passing them as data rather than literals keeps the generated code identical between Newton
+    steps, so Spark compiles the aggregate once.
+    """
+    names = [f"{prefix}{j}" for j in range(len(values))]
+    coef = df.sparkSession.createDataFrame([tuple(float(v) for v in values)], ", ".join(f"{n} double" for n in names))
+    return df.crossJoin(F.broadcast(coef)), [F.col(n) for n in names]
+
+
 def _softplus(eta: Column) -> Column:
     return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
 
@@ -146,7 +157,8 @@ def fit_logistic(df: DataFrame, outcome: str, predictors: Sequence[str], max_ite
         hess = None
         for it in range(1, max_iter + 1):
             # Per-row terms are projected once; the aggregate only sums products of them.
-            rows = std.select(y, *xs, _linear(xs, b).alias("_eta"))
+            with_b, bcols = _with_coefficients(std, b, "_b")
+            rows = with_b.select(y, *xs, _linear(xs, bcols).alias("_eta"))
             rows = rows.select(y, *xs, "_eta", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))).alias("_mu"))
             rows = rows.select(*xs, (y - F.col("_mu")).alias("_r"), (F.col("_mu") * (F.lit(1.0) - F.col("_mu"))).alias("_w"),
                                (y * F.col("_eta") - _softplus(F.col("_eta"))).alias("_ll"))
@@ -260,7 +272,8 @@ def fit_multinomial(df: DataFrame, class_col: str, classes: Sequence[str], predi
         info = None
         for it in range(1, max_iter + 1):
             # Linear predictors, then stable class probabilities, each projected once per row.
-            rows = std.select(*ys, *xs, *[_linear(xs, b[i]).alias(f"_eta{i}") for i in range(k)])
+            with_b, bcols = _with_coefficients(std, b.reshape(-1), "_b")
+            rows = with_b.select(*ys, *xs, *[_linear(xs, bcols[i * p:(i + 1) * p]).alias(f"_eta{i}") for i in range(k)])
             etas = [F.col(f"_eta{i}") for i in range(k)]
             rows = rows.select(*ys, *xs, *etas, F.greatest(F.lit(0.0), *etas).alias("_top"))
             top = F.col("_top")

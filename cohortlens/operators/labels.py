@@ -50,22 +50,33 @@ BASE_RULE_REASON = "reason_of_induction_present"
 BASE_RULE_NONE = "no_symptom_no_reason"
 
 
-def classify_base(df: DataFrame, text_col: str = "pgadm", reason_col: str = "reason_of_induction") -> DataFrame:
+def classify_base_columns(text_col: str = "pgadm", reason_col: str = "reason_of_induction") -> dict[str, Column]:
     """Base onset label: symptom text → spontaneous; else a stated reason → induction; else uncertain."""
     s = has_symptom(text_col)
     r = has_reason(reason_col)
     label = F.when(s, F.lit(P.SPONTANEOUS)).when(r, F.lit(P.INDUCED)).otherwise(F.lit(P.UNCERTAIN))
     source = F.when(s, F.lit(BASE_RULE_SYMPTOM)).when(r, F.lit(BASE_RULE_REASON)).otherwise(F.lit(BASE_RULE_NONE))
-    return df.withColumns({
+    return {
         "LABOR_ONSET_GROUP": label,
         "LABOR_ONSET_RULE_SOURCE": source,
         "FLAG_LABOR_ONSET_UNCERTAIN": flag(~s & ~r),
-    })
+    }
+
+
+def classify_base(df: DataFrame, text_col: str = "pgadm", reason_col: str = "reason_of_induction") -> DataFrame:
+    return df.withColumns(classify_base_columns(text_col, reason_col))
 
 
 def classify_sensitivity(df: DataFrame, text_col: str = "pgadm", reason_col: str = "reason_of_induction",
                          base_col: str = "LABOR_ONSET_GROUP") -> DataFrame:
     """Strict relabelling; mixed symptom-and-induction text stays spontaneous but needs review."""
+    base_missing = _c(base_col).isNull() if base_col in df.columns else F.lit(False)
+    return df.withColumns(classify_sensitivity_columns(text_col, reason_col, base_missing))
+
+
+def classify_sensitivity_columns(text_col: str = "pgadm", reason_col: str = "reason_of_induction",
+                                 base_missing: Column | None = None) -> dict[str, Column]:
+    """Column expressions of the strict relabelling (``base_missing`` marks a NULL base label)."""
     s = has_symptom(text_col)
     r = has_reason(reason_col, P.SENSITIVITY_REASON_BLANKS)
     mixed = s & contains_any(_clean_text(text_col), P.INDUCTION_TERMS)
@@ -74,12 +85,12 @@ def classify_sensitivity(df: DataFrame, text_col: str = "pgadm", reason_col: str
             .when(s, F.lit("labour symptom wording"))
             .when(r, F.lit("induction reason recorded, no symptom wording"))
             .otherwise(F.lit("no symptom wording and no usable reason; review")))
-    base_missing = _c(base_col).isNull() if base_col in df.columns else F.lit(False)
-    return df.withColumns({
+    base_missing = F.lit(False) if base_missing is None else base_missing
+    return {
         "LABOR_ONSET_GROUP_SENSITIVITY": label,
         "LABOR_ONSET_VALIDATION_NOTE": note,
         "FLAG_LABOR_ONSET_REQUIRES_REVIEW": flag((~s & ~r) | mixed | base_missing),
-    })
+    }
 
 
 FINAL_RULE_INDUCTION = "pgadm_code_0_or_induction_term"
@@ -89,6 +100,10 @@ FINAL_RULE_NONE = "pgadm_no_rule_matched"
 
 
 def classify_final(df: DataFrame, text_col: str = "pgadm") -> DataFrame:
+    return df.withColumns(classify_final_columns(text_col))
+
+
+def classify_final_columns(text_col: str = "pgadm") -> dict[str, Column]:
     """Final onset label from the admission text alone: code 0 or induction word wins over symptoms."""
     t = _clean_text(text_col)
     num = plain_number(t)
@@ -97,11 +112,11 @@ def classify_final(df: DataFrame, text_col: str = "pgadm") -> DataFrame:
     label = F.when(ind, F.lit(P.INDUCED)).when(sign, F.lit(P.SPONTANEOUS))
     lineage = (F.when(ind & sign, F.lit(FINAL_RULE_MIXED)).when(ind, F.lit(FINAL_RULE_INDUCTION))
                .when(sign, F.lit(FINAL_RULE_SIGN)).otherwise(F.lit(FINAL_RULE_NONE)))
-    return df.withColumns({
+    return {
         "LABOR_ONSET_GROUP_FINAL": label,
         "FLAG_LABOR_ONSET_REQUIRES_REVIEW": flag(ind & sign),
         "LABOR_ONSET_GROUP_FINAL_LINEAGE": lineage,
-    })
+    }
 
 
 # --- delivery mode --------------------------------------------------------------------------------
@@ -127,6 +142,10 @@ MODE_RULES = (
 
 
 def recode_final(df: DataFrame, mode_col: str = "deliver_mode") -> DataFrame:
+    return df.withColumns(recode_final_columns(mode_col))
+
+
+def recode_final_columns(mode_col: str = "deliver_mode") -> dict[str, Column]:
     """Final mode by label or numeric code ("1.0" reads as 1), with the matched rule as lineage."""
     t = F.upper(strip_text(_c(mode_col)))
     num = plain_number(t)
@@ -137,23 +156,28 @@ def recode_final(df: DataFrame, mode_col: str = "deliver_mode") -> DataFrame:
         rule = F.lit(f"code_{code}_or_label_{'_'.join(labels)}")
         group = F.when(hit, F.lit(name)) if group is None else group.when(hit, F.lit(name))
         lineage = F.when(hit, rule) if lineage is None else lineage.when(hit, rule)
-    return df.withColumns({
+    return {
         "DELIVERY_MODE_GROUP_FINAL": group,
         "DELIVERY_MODE_GROUP_FINAL_LINEAGE": lineage.otherwise(F.lit("no_mode_rule_matched")),
-    })
+    }
 
 
 def binary_outcomes(df: DataFrame, group_col: str = "DELIVERY_MODE_GROUP_FINAL", apgar5_col: str = "a_s_5",
                     lineage: bool = True) -> DataFrame:
     """Cesarean, operative and vaginal indicators (NULL for an unknown mode) and low 5-minute Apgar."""
-    g = _c(group_col)
+    apgar = apgar5_col if apgar5_col in df.columns else None
+    return df.withColumns(binary_outcome_columns(_c(group_col), apgar, lineage))
+
+
+def binary_outcome_columns(g: Column, apgar5_col: str | None = "a_s_5", lineage: bool = True) -> dict[str, Column]:
+    """Outcome indicator expressions from a final mode group expression ``g``."""
     known = g.isin(*P.FINAL_MODE_LEVELS)
     cols = {
         "CS_BINARY_FINAL": F.when(known, (g == "CS").cast("long")),
         "OPERATIVE_DELIVERY_BINARY_FINAL": F.when(known, g.isin("CS", "VED").cast("long")),
         "VAGINAL_BIRTH_BINARY_FINAL": F.when(known, g.isin("NSD", "VED", "VBAC").cast("long")),
     }
-    if apgar5_col in df.columns:
+    if apgar5_col is not None:
         cols["LOW_APGAR_5"] = F.when(_c(apgar5_col).isNotNull(), (_c(apgar5_col) < P.LOW_APGAR).cast("long"))
     if lineage:
         cols["CS_BINARY_FINAL_LINEAGE"] = F.when(known, F.concat(F.lit("cesarean_if_CS_from_mode_"), g)).otherwise(
@@ -162,4 +186,4 @@ def binary_outcomes(df: DataFrame, group_col: str = "DELIVERY_MODE_GROUP_FINAL",
             F.lit("null_mode_gives_null"))
         cols["VAGINAL_BIRTH_BINARY_FINAL_LINEAGE"] = F.when(known, F.concat(F.lit("vaginal_if_NSD_VED_VBAC_from_mode_"), g)).otherwise(
             F.lit("null_mode_gives_null"))
-    return df.withColumns(cols)
+    return cols

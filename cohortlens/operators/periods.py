@@ -72,29 +72,43 @@ def parse_calendar(calendar: DataFrame) -> DataFrame:
     ).withColumn("usable", F.col("start").isNotNull() & F.col("end").isNotNull())
 
 
-def link_periods(df: DataFrame, calendar: DataFrame, time_col: str, out_col: str,
+class PeriodTable:
+    """Usable calendar periods, sized once, ready to link many record sets."""
+
+    def __init__(self, calendar: DataFrame, max_broadcast: int = MAX_BROADCAST_PERIODS):
+        self.periods = parse_calendar(calendar).filter("usable").select(
+            "ordinal", "period_name", F.col("start").cast("timestamp_ntz").alias("lo"),
+            F.col("end").cast("timestamp_ntz").alias("hi"), "start", "end")
+        self.size = self.periods.count()
+        self.broadcastable = self.size <= max_broadcast
+        self.packed = self.periods.agg(F.sort_array(F.collect_list(
+            F.struct("ordinal", "period_name", "lo", "hi", "start", "end"))).alias("_periods"))
+
+
+def _lineage(match: Column) -> Column:
+    return F.when(match.isNull(), F.lit("no_period_matched")).otherwise(
+        F.concat(F.lit("calendar:"), match["period_name"], F.lit(":"), match["start"].cast("string"),
+                 F.lit("..."), match["end"].cast("string")))
+
+
+def link_periods(df: DataFrame, calendar: DataFrame | PeriodTable, time_col: str, out_col: str,
                  lineage_col: str | None = None, max_broadcast: int = MAX_BROADCAST_PERIODS) -> DataFrame:
     """Left point-in-interval link: start 00:00 <= time <= end 00:00; the last calendar row wins.
 
-    Row count never changes. A NULL time or no match gives NULL.
+    Row count never changes. A NULL time or no match gives NULL. The calendar's size is checked
+    once; within the bound it is broadcast as one sorted array, beyond it the day-bucketed join runs.
     """
-    periods = parse_calendar(calendar).filter("usable").select(
-        "ordinal", "period_name", F.col("start").cast("timestamp_ntz").alias("lo"),
-        F.col("end").cast("timestamp_ntz").alias("hi"), "start", "end")
-    n_periods = periods.count()
-    if n_periods > max_broadcast:
-        return _link_periods_by_day(df, periods, time_col, out_col, lineage_col)
-    packed = periods.agg(F.sort_array(F.collect_list(F.struct("ordinal", "period_name", "lo", "hi", "start", "end")))
-                         .alias("_periods"))
+    table = calendar if isinstance(calendar, PeriodTable) else PeriodTable(calendar, max_broadcast)
+    if not table.broadcastable:
+        return _link_periods_by_day(df, table.periods, time_col, out_col, lineage_col)
     t = _c(time_col)
     match = F.try_element_at(F.filter(F.col("_periods"), lambda p: (p["lo"] <= t) & (t <= p["hi"])), F.lit(-1))
-    out = df.crossJoin(F.broadcast(packed)).withColumn("_match", match)
-    cols = {out_col: F.col("_match.period_name")}
+    keep = [F.col(f"`{c}`") for c in df.columns if c not in (out_col, lineage_col)]
+    out = df.crossJoin(F.broadcast(table.packed)).select(*keep, match.alias("_match"))
+    extra = [F.col("_match.period_name").alias(out_col)]
     if lineage_col:
-        cols[lineage_col] = F.when(F.col("_match").isNull(), F.lit("no_period_matched")).otherwise(
-            F.concat(F.lit("calendar:"), F.col("_match.period_name"), F.lit(":"), F.col("_match.start").cast("string"),
-                     F.lit("..."), F.col("_match.end").cast("string")))
-    return out.withColumns(cols).drop("_periods", "_match")
+        extra.append(_lineage(F.col("_match")).alias(lineage_col))
+    return out.select(*keep, *extra)
 
 
 def _link_periods_by_day(df: DataFrame, periods: DataFrame, time_col: str, out_col: str,
@@ -103,16 +117,16 @@ def _link_periods_by_day(df: DataFrame, periods: DataFrame, time_col: str, out_c
     days = (periods.filter(F.col("start") <= F.col("end"))
             .withColumn("_day", F.explode(F.sequence("start", "end")))
             .select("_day", "ordinal", "period_name", "start", "end", "hi"))
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_day", F.to_date(_c(time_col)))
+    # The unique row id keys the join back; without one, a generated id is used.
+    rid = _c("row_id") if "row_id" in df.columns else F.monotonically_increasing_id()
+    keyed = df.withColumn("_rid", rid).withColumn("_day", F.to_date(_c(time_col)))
     hits = (keyed.select("_rid", "_day", _c(time_col).alias("_t")).join(days, "_day")
             .filter(F.col("_t") <= F.col("hi"))
             .groupBy("_rid").agg(F.max_by(F.struct("period_name", "start", "end"), F.col("ordinal")).alias("_match")))
     out = keyed.join(hits, "_rid", "left")
     cols = {out_col: F.col("_match.period_name")}
     if lineage_col:
-        cols[lineage_col] = F.when(F.col("_match").isNull(), F.lit("no_period_matched")).otherwise(
-            F.concat(F.lit("calendar:"), F.col("_match.period_name"), F.lit(":"), F.col("_match.start").cast("string"),
-                     F.lit("..."), F.col("_match.end").cast("string")))
+        cols[lineage_col] = _lineage(F.col("_match"))
     return out.withColumns(cols).drop("_rid", "_day", "_match")
 
 

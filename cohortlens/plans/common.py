@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import presets as P
 from cohortlens.plans import stages
+from cohortlens.plans.pipeline import StageStore
 from cohortlens.sources import tables
 
 
@@ -19,10 +20,18 @@ def calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def v03(spark: SparkSession, folder: str, with_duplicate_flag: bool = False) -> DataFrame:
-    """The final stage built from the raw tables in one plan.
+    """The final stage: the committed snapshot of these inputs when one exists, else built in one plan.
 
-    The repeated-chart flag needs a shuffle of the whole table; runners that do not report it leave it out.
+    A snapshot is keyed by the input files and the stage rules, so it always equals the in-plan result;
+    reading it lets Parquet prune to the few columns a report needs. Built in-plan, the repeated-chart
+    flag (a shuffle of the whole table) is left out unless asked for.
     """
+    try:
+        store = StageStore(spark, folder)
+        if store.complete("v03"):
+            return store.read("v03")
+    except RuntimeError:
+        pass
     return stages.all_stages(records(spark, folder), calendar(spark, folder), with_duplicate_flag=with_duplicate_flag)
 
 

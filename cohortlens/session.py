@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,8 +53,3 @@ def output_root(spark: SparkSession) -> str:
     if root:
         return root
     return os.path.join(checkpoint_dir(spark), "cohortlens-output")
-
-
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, so concurrent or repeated runs never collide."""
-    return os.path.join(output_root(spark), job, uuid.uuid4().hex)
