@@ -16,7 +16,7 @@ from cohortlens import presets as P
 from cohortlens.functions.fmt import format_pattern
 from cohortlens.functions.numeric import is_close, safe_ratio
 from cohortlens.functions.text import strip_text
-from cohortlens.operators.skew import attach_group_stats
+from cohortlens.operators.skew import attach_group_stats, attach_key_table
 
 TYPE_WORDS = ("numeric", "nominal", "ordinal", "categorical", "integer", "text", "string", "date", "datetime")
 # A code: a run of letters, digits, _ . - after the cell start, a comma, white space, ';' or '/',
@@ -92,10 +92,15 @@ def duplicate_key_triage(df: DataFrame, key: str = P.KEY_COLUMN, row_id: str = P
         F.col("accounts").cast("long"), reason.alias("reason")).orderBy(F.col("chart").asc_nulls_first())
 
 
-def duplicate_key_detail(df: DataFrame, triage: DataFrame, key: str = P.KEY_COLUMN, row_id: str = P.ROW_ID) -> DataFrame:
-    """Rows of every repeated key with its reason, sorted by key then row."""
-    t = triage.select(F.col("chart").alias("_k"), "reason")
-    return (df.join(t, _c(key).eqNullSafe(F.col("_k")), "inner").drop("_k")
+def duplicate_key_detail(df: DataFrame, triage: DataFrame, key: str = P.KEY_COLUMN, row_id: str = P.ROW_ID,
+                         **skew) -> DataFrame:
+    """Rows of every repeated key with its reason, sorted by key then row.
+
+    The triage table has one row per repeated key with its row count, so hot keys are split off and
+    broadcast rather than sent to one task.
+    """
+    t = triage.select(F.col("chart").alias(key), F.col("rows").alias("_key_rows"), "reason")
+    return (attach_key_table(df, t, [key], "_key_rows", row_id, how="inner", **skew).drop("_key_rows")
             .orderBy(F.col(key).asc_nulls_first(), F.col(row_id)))
 
 
@@ -294,7 +299,7 @@ def codebook_values(codebook: DataFrame, variables: Sequence[str] = ("marriage",
     for c in cells:
         hit = F.coalesce(F.lower(_c(c)).contains(F.lower(F.col("_variable"))), F.lit(False))
         mention = hit if mention is None else mention | hit
-    rows = F.broadcast(vars_df).crossJoin(F.broadcast(codebook.select(*[_c(c) for c in cells]))).filter(mention)
+    rows = F.broadcast(vars_df).crossJoin(codebook.select(*[_c(c) for c in cells])).filter(mention)
     codes = F.flatten(F.array(*[F.coalesce(F.regexp_extract_all(_c(c), F.lit(CODE_PATTERN), 1),
                                            F.array().cast("array<string>")) for c in cells]))
     out = rows.select(F.col("_variable").alias("variable"), F.explode(codes).alias("code"))
@@ -321,7 +326,7 @@ def domain_violations(records: DataFrame, codes: DataFrame, variables: Sequence[
     ncodes = F.broadcast(vars_df).join(codes.groupBy("variable").agg(F.count(F.lit(1)).alias("n_codes")), "variable", "left") \
         .select("variable", F.coalesce("n_codes", F.lit(0)).alias("n_codes"))
     judged = (observed.join(F.broadcast(ncodes), "variable")
-              .join(F.broadcast(codes.select("variable", F.col("code").alias("value"), F.lit(True).alias("_allowed"))),
+              .join(codes.select("variable", F.col("code").alias("value"), F.lit(True).alias("_allowed")),
                     ["variable", "value"], "left"))
     out = judged.filter((F.col("n_codes") < 2) | F.col("_allowed").isNull()).select(
         "variable", "value", F.col("count").cast("long"),

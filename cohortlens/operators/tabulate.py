@@ -107,7 +107,7 @@ def categorical_by_group(df: DataFrame, group_col: str, variables: Sequence[str]
     sizes = (df.withColumn("_g", _c(group_col).cast("string")).rollup("_g").agg(F.grouping("_g").alias("_t"), F.count(F.lit(1)).alias("group_n"))
              .filter((F.col("_t") == 1) | F.col("_g").isNotNull())
              .select(F.when(F.col("_t") == 1, F.lit(OVERALL)).otherwise(F.col("_g")).alias("group"), "group_n", "_t"))
-    return (counts.join(F.broadcast(sizes), "group")
+    return (counts.join(sizes, "group")
             .select("variable", "group", "value", F.col("count").cast("long"), F.col("group_n").cast("long"),
                     safe_ratio(F.col("count"), F.col("group_n")).alias("share"), "_t")
             .orderBy("variable", F.col("_t").desc(), "group", F.col("count").desc(), "value").drop("_t"))
@@ -331,7 +331,7 @@ def box_stats(df: DataFrame, group_col: str, variable: str) -> DataFrame:
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
-    w = vals.join(F.broadcast(q), "group").groupBy("group").agg(
+    w = vals.join(q, "group").groupBy("group").agg(
         F.min(F.when(inside, F.col("v"))).alias("whisker_low"), F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
     return q.join(w, "group").select("group", F.col("n").cast("long"), F.col("q1").cast("double"), F.col("median").cast("double"),

@@ -101,3 +101,16 @@ def cleaning_diff(spark: SparkSession, folder: str) -> DataFrame:
 def exclusion_impact(spark: SparkSession, folder: str) -> DataFrame:
     interim = stages.interim_stage(common.records(spark, folder), with_duplicate_flag=False)
     return clean.exclusion_impact(stages.candidate_stage(interim))
+
+
+def duplicate_key_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of each repeated chart number with the triage reason, sorted by chart then row."""
+    records = common.records(spark, folder)
+    triage = quality.duplicate_key_triage(records)
+    return quality.duplicate_key_detail(records, triage).select(
+        "chart", "row_id", "parto_no", "baby_no", "acc_no", "deliver_mode", "delivery_time", "delivery_time_1", "reason")
+
+
+def formula_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record: signed and absolute residual of the total-days and decimal-weeks formulas."""
+    return quality.formula_residuals(common.records(spark, folder))

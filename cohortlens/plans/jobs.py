@@ -402,3 +402,9 @@ def baseline_table_job(spark: SparkSession, folder: str) -> DataFrame:
     store.write_reports("baseline", {"cohort_integrity": integrity, "baseline_table": table,
                                      "baseline_metadata": models.baseline_imbalance(spark, folder)})
     return table
+
+
+def candidate_variable_blueprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared analysis variables with their role and whether the candidate stage carries them."""
+    interim = common.stages.interim_stage(common.records(spark, folder), with_duplicate_flag=False)
+    return variable_blueprint(common.stages.candidate_stage(interim))

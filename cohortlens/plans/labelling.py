@@ -129,3 +129,17 @@ def period_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                               "COVID_POLICY_PERIOD_FINAL")
     df = df.withColumn("period_recomputed", periods.cutpoint_period("delivery_time"))
     return periods.period_reconciliation(df, "COVID_POLICY_PERIOD_FINAL", "period_recomputed", P.PERIOD_ALIAS)
+
+
+def calendar_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable periods, records assigned, and a warning when no period is usable."""
+    cal = common.calendar(spark, folder)
+    linked = periods.link_periods(common.records(spark, folder), cal, "delivery_time", "COVID_POLICY_PERIOD_FINAL")
+    return periods.calendar_summary(periods.calendar_status(cal, linked, "COVID_POLICY_PERIOD_FINAL"))
+
+
+def disagreeing_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose base and final onset labels differ (NULL-safe), with the text that produced them."""
+    df = labels.classify_final(labels.classify_base(common.records(spark, folder)))
+    return audits.disagreeing_rows(df).select("row_id", "pgadm", "reason_of_induction", "LABOR_ONSET_GROUP",
+                                              "LABOR_ONSET_GROUP_FINAL")
