@@ -1,8 +1,9 @@
 """Statistical inference as Spark jobs: odds ratios, Newton-fitted logit models and two-group tests.
 
-Model fitting never collects rows. Each Newton step is one aggregate over the (persisted) complete
-cases that returns the gradient, the information matrix and the log-likelihood; only those small
-sums reach the driver, which solves a p × p system. Predictors are standardised for conditioning and
+Model fitting never collects rows. The complete cases are checkpointed and cached once, so every
+Newton step plans against a small stored table; each step is one aggregate returning the gradient,
+the information matrix and the log-likelihood. Only those small sums reach the driver, which solves
+a p × p system. Predictors are standardised for conditioning and
 the estimates transformed back.
 """
 
@@ -13,12 +14,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
 from cohortlens.functions.numeric import safe_ratio
+from cohortlens.session import cut_lineage
 from cohortlens.functions.stats import chi_square_upper, normal_two_sided_value, student_t_two_sided
 
 CONST = "const"
@@ -137,7 +138,7 @@ def fit_logistic(df: DataFrame, outcome: str, predictors: Sequence[str], max_ite
                  tol: float = 1e-10) -> FitResult:
     """Unpenalised maximum-likelihood logit by Newton-Raphson over distributed sums."""
     terms = [CONST, *predictors]
-    design = complete_cases(df, outcome, predictors).persist(StorageLevel.MEMORY_AND_DISK)
+    design = cut_lineage(complete_cases(df, outcome, predictors))
     try:
         stats = design.agg(F.count(F.lit(1)).alias("n"), F.sum(_c(outcome)).alias("e")).first()
         n, events = int(stats["n"]), int(stats["e"] or 0)
@@ -248,8 +249,7 @@ def fit_multinomial(df: DataFrame, class_col: str, classes: Sequence[str], predi
     for name in predictors:
         c = _c(name).cast("double")
         cols.append(F.when(~F.isnan(c), c).alias(name))
-    design = (df.filter(_c(class_col).isin(*classes)).select(*cols).dropna()
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    design = cut_lineage(df.filter(_c(class_col).isin(*classes)).select(*cols).dropna())
     try:
         counts_row = design.agg(F.count(F.lit(1)).alias("n"),
                                 *[F.count_if(F.col("_cls") == c).alias(f"n{i}") for i, c in enumerate(classes)]).first()

@@ -37,21 +37,38 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ("row_id",)) -> list
             if isinstance(f.dataType, (IntegralType, DoubleType, FloatType, DecimalType)) and f.name not in exclude]
 
 
-def _value_text(df: DataFrame, name: str) -> Column:
-    """A column's value as text for the shared count; NaN is read as NULL."""
+def _typed_value(df: DataFrame, name: str) -> Column:
+    """A column's value for the shared count, in its own type; NaN is read as NULL."""
     dt = df.schema[name].dataType
     c = _c(name)
     if isinstance(dt, (DoubleType, FloatType)):
         c = F.when(~F.isnan(c), c)
-    return c.cast("string")
+    return c
 
 
 def column_value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column, value as text, count) for every observed value of every column, NULL included."""
+    """(column, value as text, count) for every observed value of every column, NULL included.
+
+    Columns are unpivoted in groups of one data type and counted on their typed values with
+    map-side combining; only the distinct values are turned into text afterwards, so no row pays
+    for number or time formatting.
+    """
     columns = list(columns) if columns is not None else df.columns
-    pairs = F.array(*[F.struct(F.lit(n).alias("column"), _value_text(df, n).alias("value")) for n in columns])
-    return (df.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
-            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
+    by_type: dict[str, list[str]] = {}
+    for n in columns:
+        by_type.setdefault(df.schema[n].dataType.simpleString(), []).append(n)
+    parts = []
+    for names in by_type.values():
+        pairs = F.array(*[F.struct(F.lit(n).alias("column"), _typed_value(df, n).alias("value")) for n in names])
+        parts.append(df.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
+                     .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+                     .select("column", F.col("value").cast("string").alias("value"), "count"))
+    if not parts:
+        return df.sparkSession.createDataFrame([], "column string, value string, count bigint")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _dtypes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -258,12 +275,12 @@ def normalize_name_text(text: str) -> str:
 def approx_missing_report(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = APPROX_RSD) -> DataFrame:
     """Exact missingness and HyperLogLog++ distinct counts of non-missing values.
 
-    Values are unpivoted to (column, text) and sketched per column, so each task keeps one small
-    sketch per column and only those sketches are shuffled.
+    One aggregate over the table: each task keeps a missing count and one small sketch per column on
+    the typed values, and only those sketches are shuffled and merged.
     """
     columns = list(columns) if columns is not None else df.columns
-    structs = []
-    for name in columns:
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, name in enumerate(columns):
         dt = df.schema[name].dataType
         c = _c(name)
         if isinstance(dt, (DoubleType, FloatType)):
@@ -272,16 +289,16 @@ def approx_missing_report(df: DataFrame, columns: Sequence[str] | None = None, r
             present = c.isNotNull() & (strip_text(c) != "")
         else:
             present = c.isNotNull()
-        structs.append(F.struct(F.lit(name).alias("column"), F.when(present, c.cast("string")).alias("v")))
-    long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
-    per = long.groupBy("column").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("missing"),
-                                     F.approx_count_distinct("v", rsd).alias("approx_distinct"))
-    meta = _dtypes(df, columns)
-    return (F.broadcast(meta).join(per, "column")
-            .select("column", F.col("rows").cast("long"), F.col("missing").cast("long"),
-                    safe_ratio(F.col("missing"), F.col("rows")).alias("missing_share"),
-                    F.col("approx_distinct").cast("long"), "position")
-            .orderBy("position").drop("position"))
+        aggs += [F.count_if(~present).alias(f"m{i}"), F.approx_count_distinct(F.when(present, c), rsd).alias(f"d{i}")]
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "column string, rows bigint, missing bigint, missing_share double, approx_distinct bigint")
+    rows = [F.struct(F.lit(name).alias("column"), F.col("_rows").cast("long").alias("rows"),
+                     F.col(f"m{i}").cast("long").alias("missing"),
+                     safe_ratio(F.col(f"m{i}"), F.col("_rows")).alias("missing_share"),
+                     F.col(f"d{i}").cast("long").alias("approx_distinct"))
+            for i, name in enumerate(columns)]
+    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def approx_numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_KEY = "spark.cohortlens.outputRoot"
 
@@ -53,3 +54,20 @@ def output_root(spark: SparkSession) -> str:
     if root:
         return root
     return os.path.join(checkpoint_dir(spark), "cohortlens-output")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliably checkpointed, cached copy of ``df`` whose plan no longer carries its lineage.
+
+    Iterative jobs (Newton steps) then plan and run against a small stored table; a lost executor
+    re-reads the checkpoint files in the shared folder instead of recomputing the stage chain. The
+    input is cached while the checkpoint is written, so it is computed once. Release the result
+    with ``unpersist()``.
+    """
+    checkpoint_dir(df.sparkSession)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = source.checkpoint(eager=True)
+    finally:
+        source.unpersist()
+    return stored.persist(StorageLevel.MEMORY_AND_DISK)
