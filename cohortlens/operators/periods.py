@@ -1,8 +1,9 @@
 """Event times, calendar periods and time coverage.
 
-The period calendar is a small side table. Linking records to periods broadcasts it as one sorted
-array (after checking its size) so the record table is never shuffled; a calendar too large for that
-falls back to a day-bucketed equi-join.
+The period calendar is a small side table, and linking records to periods never shuffles them. Its
+size is checked once: a calendar of a few dozen periods becomes one compiled CASE chain of literal
+bounds, a larger one is broadcast as one sorted array matched per row, and a calendar too large for
+that falls back to a day-bucketed equi-join.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from cohortlens import presets as P
 from cohortlens.functions.text import strip_text
 
 MAX_BROADCAST_PERIODS = 100_000
+MAX_INLINE_PERIODS = 64
 DATE_PATTERNS = ((r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"), (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"))
 TIMESTAMP_TEXT_PATTERNS = (
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
@@ -75,12 +77,16 @@ def parse_calendar(calendar: DataFrame) -> DataFrame:
 class PeriodTable:
     """Usable calendar periods, sized once, ready to link many record sets."""
 
-    def __init__(self, calendar: DataFrame, max_broadcast: int = MAX_BROADCAST_PERIODS):
+    def __init__(self, calendar: DataFrame, max_broadcast: int = MAX_BROADCAST_PERIODS,
+                 max_inline: int = MAX_INLINE_PERIODS):
         self.periods = parse_calendar(calendar).filter("usable").select(
             "ordinal", "period_name", F.col("start").cast("timestamp_ntz").alias("lo"),
             F.col("end").cast("timestamp_ntz").alias("hi"), "start", "end")
         self.size = self.periods.count()
         self.broadcastable = self.size <= max_broadcast
+        # Within the inline bound the rows themselves (name and two dates each) are read once.
+        self.inline = (self.periods.select("ordinal", "period_name", "start", "end").orderBy("ordinal").collect()
+                       if self.broadcastable and self.size <= max_inline else None)
         self.packed = self.periods.agg(F.sort_array(F.collect_list(
             F.struct("ordinal", "period_name", "lo", "hi", "start", "end"))).alias("_periods"))
 
@@ -92,15 +98,19 @@ def _lineage(match: Column) -> Column:
 
 
 def link_periods(df: DataFrame, calendar: DataFrame | PeriodTable, time_col: str, out_col: str,
-                 lineage_col: str | None = None, max_broadcast: int = MAX_BROADCAST_PERIODS) -> DataFrame:
+                 lineage_col: str | None = None, max_broadcast: int = MAX_BROADCAST_PERIODS,
+                 max_inline: int = MAX_INLINE_PERIODS) -> DataFrame:
     """Left point-in-interval link: start 00:00 <= time <= end 00:00; the last calendar row wins.
 
     Row count never changes. A NULL time or no match gives NULL. The calendar's size is checked
-    once; within the bound it is broadcast as one sorted array, beyond it the day-bucketed join runs.
+    once: up to ``max_inline`` periods it is a CASE chain, up to ``max_broadcast`` a broadcast sorted
+    array, and beyond that the day-bucketed join runs.
     """
-    table = calendar if isinstance(calendar, PeriodTable) else PeriodTable(calendar, max_broadcast)
+    table = calendar if isinstance(calendar, PeriodTable) else PeriodTable(calendar, max_broadcast, max_inline)
     if not table.broadcastable:
         return _link_periods_by_day(df, table.periods, time_col, out_col, lineage_col)
+    if table.inline is not None:
+        return _link_periods_inline(df, table.inline, time_col, out_col, lineage_col)
     t = _c(time_col)
     match = F.try_element_at(F.filter(F.col("_periods"), lambda p: (p["lo"] <= t) & (t <= p["hi"])), F.lit(-1))
     keep = [F.col(f"`{c}`") for c in df.columns if c not in (out_col, lineage_col)]
@@ -111,6 +121,22 @@ def link_periods(df: DataFrame, calendar: DataFrame | PeriodTable, time_col: str
     return out.select(*keep, *extra)
 
 
+def _link_periods_inline(df: DataFrame, rows: list, time_col: str, out_col: str, lineage_col: str | None) -> DataFrame:
+    """Small-calendar path: one CASE chain over literal bounds, tested from the last calendar row back."""
+    t = _c(time_col)
+    name = lineage = None
+    for row in reversed(rows):
+        hit = (F.lit(row["start"]).cast("timestamp_ntz") <= t) & (t <= F.lit(row["end"]).cast("timestamp_ntz"))
+        text = F.lit(f"calendar:{row['period_name']}:{row['start'].isoformat()}...{row['end'].isoformat()}")
+        name = F.when(hit, F.lit(row["period_name"])) if name is None else name.when(hit, F.lit(row["period_name"]))
+        lineage = F.when(hit, text) if lineage is None else lineage.when(hit, text)
+    cols = {out_col: name if name is not None else F.lit(None).cast("string")}
+    if lineage_col:
+        cols[lineage_col] = (lineage.otherwise(F.lit("no_period_matched")) if lineage is not None
+                             else F.lit("no_period_matched"))
+    return df.withColumns(cols)
+
+
 def _link_periods_by_day(df: DataFrame, periods: DataFrame, time_col: str, out_col: str,
                          lineage_col: str | None) -> DataFrame:
     """Large-calendar path: explode periods to days, equi-join on the day, keep the latest calendar row."""

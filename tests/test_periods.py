@@ -8,6 +8,8 @@ from cohortlens.operators import periods
 from cohortlens.sources.tables import with_ordinal
 
 CAL_SCHEMA = "period_name string, start_date string, end_date string"
+# (max_broadcast, max_inline): literal CASE chain, broadcast sorted array, day-bucketed join.
+STRATEGIES = ((100, 64), (100, 0), (0, 0))
 
 
 def _calendar(spark, rows):
@@ -21,8 +23,9 @@ def _records(spark, times):
 def test_end_day_is_midnight_and_cutpoints_include_it(spark):
     cal = _calendar(spark, [("strict", "2021-05-17", "2023-03-19")])
     recs = _records(spark, [dt.datetime(2023, 3, 19, 0, 0), dt.datetime(2023, 3, 19, 10, 0), None])
-    for limit in (100, 0):
-        out = periods.link_periods(recs, cal, "delivery_time", "p", max_broadcast=limit).orderBy("row_id").collect()
+    for limit, inline in STRATEGIES:
+        out = periods.link_periods(recs, cal, "delivery_time", "p", max_broadcast=limit,
+                                   max_inline=inline).orderBy("row_id").collect()
         assert [r["p"] for r in out] == ["strict", None, None]
     cut = recs.select(periods.cutpoint_period("delivery_time").alias("c")).orderBy("row_id").collect()
     assert [r["c"] for r in cut] == ["strict_covid_policy_period", "strict_covid_policy_period", None]
@@ -33,10 +36,12 @@ def test_later_calendar_row_wins_and_rows_never_multiply(spark):
                             ("inverted", "2022-12-31", "2022-01-01"), ("open", "2022-01-01", " ")])
     times = [dt.datetime(2022, 6, 15, 8), dt.datetime(2022, 3, 1), dt.datetime(2021, 1, 1)]
     recs = _records(spark, times)
-    for limit in (100, 0):
-        out = periods.link_periods(recs, cal, "delivery_time", "p", "lin", max_broadcast=limit).orderBy("row_id").collect()
+    for limit, inline in STRATEGIES:
+        out = periods.link_periods(recs, cal, "delivery_time", "p", "lin", max_broadcast=limit,
+                                   max_inline=inline).orderBy("row_id").collect()
         assert [r["p"] for r in out] == ["b", "a", None]
         assert len(out) == 3 and out[2]["lin"] == "no_period_matched"
+        assert out[0]["lin"] == "calendar:b:2022-06-01...2022-07-01"
     status = periods.calendar_status(cal, periods.link_periods(recs, cal, "delivery_time", "p"), "p").collect()
     assert [(r["period_name"], r["usable"], r["assigned"]) for r in status] == [
         ("a", True, 1), ("b", True, 1), ("inverted", True, 0), ("open", False, 0)]
