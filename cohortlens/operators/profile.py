@@ -275,30 +275,43 @@ def normalize_name_text(text: str) -> str:
 def approx_missing_report(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = APPROX_RSD) -> DataFrame:
     """Exact missingness and HyperLogLog++ distinct counts of non-missing values.
 
-    One aggregate over the table: each task keeps a missing count and one small sketch per column on
-    the typed values, and only those sketches are shuffled and merged.
+    Columns are unpivoted in groups of one data type to (column, typed value) and sketched per column,
+    so each task keeps one small sketch per column, only those sketches are shuffled, and no value is
+    formatted as text.
     """
     columns = list(columns) if columns is not None else df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(columns):
-        dt = df.schema[name].dataType
-        c = _c(name)
-        if isinstance(dt, (DoubleType, FloatType)):
-            present = c.isNotNull() & ~F.isnan(c)
-        elif isinstance(dt, StringType):
-            present = c.isNotNull() & (strip_text(c) != "")
-        else:
-            present = c.isNotNull()
-        aggs += [F.count_if(~present).alias(f"m{i}"), F.approx_count_distinct(F.when(present, c), rsd).alias(f"d{i}")]
     if not columns:
         return df.sparkSession.createDataFrame(
             [], "column string, rows bigint, missing bigint, missing_share double, approx_distinct bigint")
-    rows = [F.struct(F.lit(name).alias("column"), F.col("_rows").cast("long").alias("rows"),
-                     F.col(f"m{i}").cast("long").alias("missing"),
-                     safe_ratio(F.col(f"m{i}"), F.col("_rows")).alias("missing_share"),
-                     F.col(f"d{i}").cast("long").alias("approx_distinct"))
-            for i, name in enumerate(columns)]
-    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    by_type: dict[str, list[str]] = {}
+    for n in columns:
+        by_type.setdefault(df.schema[n].dataType.simpleString(), []).append(n)
+    parts = []
+    for names in by_type.values():
+        structs = []
+        for name in names:
+            dt = df.schema[name].dataType
+            c = _c(name)
+            if isinstance(dt, (DoubleType, FloatType)):
+                present = c.isNotNull() & ~F.isnan(c)
+            elif isinstance(dt, StringType):
+                present = c.isNotNull() & (strip_text(c) != "")
+            else:
+                present = c.isNotNull()
+            structs.append(F.struct(F.lit(name).alias("column"), F.when(present, c).alias("v")))
+        long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+        parts.append(long.groupBy("column").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("missing"),
+            F.approx_count_distinct("v", rsd).alias("approx_distinct")))
+    per = parts[0]
+    for part in parts[1:]:
+        per = per.unionByName(part)
+    meta = _dtypes(df, columns)
+    return (F.broadcast(meta).join(per, "column")
+            .select("column", F.col("rows").cast("long"), F.col("missing").cast("long"),
+                    safe_ratio(F.col("missing"), F.col("rows")).alias("missing_share"),
+                    F.col("approx_distinct").cast("long"), "position")
+            .orderBy("position").drop("position"))
 
 
 def approx_numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
