@@ -17,6 +17,7 @@ from cohortlens.functions.fmt import format_pattern
 from cohortlens.functions.numeric import is_close, safe_ratio
 from cohortlens.functions.text import strip_text
 from cohortlens.operators.skew import attach_group_stats, attach_key_table
+from cohortlens.session import cut_lineage
 
 TYPE_WORDS = ("numeric", "nominal", "ordinal", "categorical", "integer", "text", "string", "date", "datetime")
 # A code: a run of letters, digits, _ . - after the cell start, a comma, white space, ';' or '/',
@@ -44,11 +45,49 @@ def duplicate_headers(headers: DataFrame, sheet: str | None = None) -> DataFrame
             .orderBy("sheet_name", "column_name"))
 
 
-def duplicate_rows(df: DataFrame, row_id: str = P.ROW_ID, **skew) -> DataFrame:
-    """Every member of each set of rows identical in all columns but ``row_id`` (NULL = NULL, NaN = NaN)."""
+MAX_BROADCAST_FINGERPRINTS = 2_000_000
+
+
+def row_fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
+    """64-bit hash of the listed columns that equal rows always share.
+
+    NULL positions are hashed too (Spark's hash skips NULL inputs), and -0.0 is folded into 0.0 as
+    grouping does; NaN already hashes as one value. Different rows may collide, so a fingerprint
+    only proposes candidates.
+    """
+    values = []
+    for name in columns:
+        c = _c(name)
+        if df.schema[name].dataType.typeName() in ("double", "float"):
+            c = c + F.lit(0.0)
+        values.append(c)
+    nulls = F.array(*[_c(name).isNull() for name in columns])
+    return F.xxhash64(nulls, *values)
+
+
+def duplicate_rows(df: DataFrame, row_id: str = P.ROW_ID, fingerprint=row_fingerprint,
+                   max_broadcast: int = MAX_BROADCAST_FINGERPRINTS, **skew) -> DataFrame:
+    """Every member of each set of rows identical in all columns but ``row_id`` (NULL = NULL, NaN = NaN).
+
+    The whole table is shuffled only as (fingerprint, row id) pairs: fingerprints held by more than
+    one row mark the candidates, which are the only rows compared on every column. Identical rows
+    share a fingerprint, so no duplicate is missed, and the exact comparison removes collisions.
+    The candidate fingerprints are broadcast when their counted number is within ``max_broadcast``;
+    otherwise they are joined with hot fingerprints salted.
+    """
     keys = [c for c in df.columns if c != row_id]
+    hashed = df.withColumn("_fp", fingerprint(df, keys))
+    # Both intermediate tables are stored once, so later steps neither rescan nor rehash the input.
+    per_fp = cut_lineage(hashed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_fp_rows")).filter("_fp_rows > 1"),
+                         cache=False)
+    n_fp = per_fp.count()
+    if n_fp <= max_broadcast:
+        candidates = hashed.join(F.broadcast(per_fp.select("_fp")), "_fp", "left_semi")
+    else:
+        candidates = attach_key_table(hashed, per_fp, ["_fp"], "_fp_rows", spread_by=row_id, how="inner", **skew)
+    candidates = cut_lineage(candidates.select(*[_c(c) for c in df.columns]), cache=False)
     stats = {"first_row_id": F.min(_c(row_id))}
-    with_stats = attach_group_stats(df, keys, stats, spread_by=row_id, count_name="group_size", **skew)
+    with_stats = attach_group_stats(candidates, keys, stats, spread_by=row_id, count_name="group_size", **skew)
     return (with_stats.filter(F.col("group_size") > 1)
             .select(_c(row_id).alias("row_id"), F.col("group_size").cast("long"), F.col("first_row_id").cast("long"))
             .orderBy("first_row_id", "row_id"))

@@ -56,13 +56,13 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), "cohortlens-output")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, cache: bool = True) -> DataFrame:
     """A reliably checkpointed, cached copy of ``df`` whose plan no longer carries its lineage.
 
     Iterative jobs (Newton steps) then plan and run against a small stored table; a lost executor
     re-reads the checkpoint files in the shared folder instead of recomputing the stage chain. The
-    input is cached while the checkpoint is written, so it is computed once. Release the result
-    with ``unpersist()``.
+    input is cached while the checkpoint is written, so it is computed once. With ``cache`` the result
+    is also kept in memory (release it with ``unpersist()``); without, each use reads the stored files.
     """
     checkpoint_dir(df.sparkSession)
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -70,4 +70,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         stored = source.checkpoint(eager=True)
     finally:
         source.unpersist()
-    return stored.persist(StorageLevel.MEMORY_AND_DISK)
+    return stored.persist(StorageLevel.MEMORY_AND_DISK) if cache else stored

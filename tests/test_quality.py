@@ -23,6 +23,17 @@ def test_duplicate_rows_match_pandas(spark, sf001):
             assert got[i] == (len(ids), min(ids))
 
 
+def test_duplicate_rows_survive_fingerprint_collisions(spark):
+    rows = [(1, "a", None, 1.0), (2, None, "a", 1.0), (3, "a", None, 1.0), (4, "b", "c", float("nan")),
+            (5, "b", "c", float("nan")), (6, "d", "e", -0.0), (7, "d", "e", 0.0), (8, "x", "y", 2.0)]
+    df = spark.createDataFrame(rows, "row_id bigint, p string, q string, v double")
+    expected = {1: (2, 1), 3: (2, 1), 4: (2, 4), 5: (2, 4), 6: (2, 6), 7: (2, 6)}
+    collide = lambda frame, columns: F.lit(7).cast("long")
+    for kwargs in ({}, {"fingerprint": collide}, {"max_broadcast": 0}, {"fingerprint": collide, "max_broadcast": 0}):
+        out = quality.duplicate_rows(df, hot_min_rows=2, **kwargs).collect()
+        assert {r["row_id"]: (r["group_size"], r["first_row_id"]) for r in out} == expected, kwargs
+
+
 def test_duplicate_key_triage_reasons(spark):
     rows = [
         (1, "twin", "p1", "b1", "a1", "NSD", 1.0), (2, "twin", "p1", "b2", "a1", "NSD", 1.0),
