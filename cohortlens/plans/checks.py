@@ -114,3 +114,15 @@ def duplicate_key_detail(spark: SparkSession, folder: str) -> DataFrame:
 def formula_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: signed and absolute residual of the total-days and decimal-weeks formulas."""
     return quality.formula_residuals(common.records(spark, folder))
+
+
+def quality_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record: the five row-local quality flags and the repeated-chart flag, all 0/1."""
+    names = [r.name for r in clean.QUALITY_RULES] + [clean.DUPLICATE_RULE.name]
+    return clean.quality_flags(common.records(spark, folder)).select("row_id", *names)
+
+
+def exclusion_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record: the six exclusion flags of the candidate stage, all 0/1; no row is dropped."""
+    interim = stages.interim_stage(common.records(spark, folder), with_duplicate_flag=False)
+    return clean.exclusion_flags(interim).select("row_id", *[r.name for r in clean.EXCLUSION_RULES])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortlens import presets as P
 from cohortlens.operators import audits, clean, inference, labels, periods, profile, quality, tabulate
-from cohortlens.plans import checks, common, models, profiling
+from cohortlens.plans import checks, common, models, profiling, stages
 from cohortlens.plans.pipeline import StageStore, build_stage, ensure_stage
+from cohortlens.session import cut_lineage
 from cohortlens.sources import tables
 
 
@@ -73,6 +74,45 @@ def cohort_overview(df: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+OVERVIEW_SCHEMA = "section string, variable string, item string, count bigint, value double"
+
+
+def cohort_overview_table(df: DataFrame) -> DataFrame:
+    """The overview bundle stacked as one long table (section, variable, item, count, value).
+
+    value_distribution rows carry a value's count and share, numeric_distribution rows a statistic,
+    and null_profile rows the NULL count with its share and the distinct count.
+    """
+    parts = cohort_overview(df)
+    values = parts["overview_value_distribution"].select(
+        F.lit("value_distribution").alias("section"), "variable", F.col("value").alias("item"),
+        F.col("count").cast("long"), F.col("pct").cast("double").alias("value"))
+    numbers = parts["overview_numeric_distribution"].select(
+        F.lit("numeric_distribution").alias("section"), "variable", F.col("statistic").alias("item"),
+        F.lit(None).cast("long").alias("count"), F.col("value").cast("double"))
+    nulls = parts["overview_null_profile"].select(
+        F.lit("null_profile").alias("section"), F.col("column").alias("variable"), F.explode(F.array(
+            F.struct(F.lit("missing").alias("item"), F.col("missing").cast("long").alias("count"),
+                     F.col("missing_share").cast("double").alias("value")),
+            F.struct(F.lit("distinct").alias("item"), F.col("distinct").cast("long").alias("count"),
+                     F.lit(None).cast("double").alias("value")))).alias("r")).select("section", "variable", "r.*")
+    return values.unionByName(numbers).unionByName(nulls)
+
+
+def cohort_overview_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate-stage overview as one long table: mode, parity and epidural counts, key numbers, NULLs.
+
+    The committed candidate snapshot is read when it exists; otherwise the stage is built once and
+    checkpointed, so the three parts of the overview do not each rebuild it.
+    """
+    store = StageStore(spark, folder)
+    if store.complete("candidate"):
+        candidate = store.read("candidate")
+    else:
+        candidate = cut_lineage(stages.candidate_stage(stages.interim_stage(common.records(spark, folder))), cache=False)
+    return cohort_overview_table(candidate)
+
+
 def build_candidate_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Exclusion flags on the interim stage (fails if it is absent); writes the candidate stage and reports."""
     store = StageStore(spark, folder)

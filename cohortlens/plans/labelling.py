@@ -9,6 +9,7 @@ from cohortlens import presets as P
 from cohortlens.operators import audits, labels, periods
 from cohortlens.operators.profile import column_value_counts
 from cohortlens.plans import common, stages
+from cohortlens.sources import tables
 
 
 def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,3 +144,8 @@ def disagreeing_labels(spark: SparkSession, folder: str) -> DataFrame:
     df = labels.classify_final(labels.classify_base(common.records(spark, folder)))
     return audits.disagreeing_rows(df).select("row_id", "pgadm", "reason_of_induction", "LABOR_ONSET_GROUP",
                                               "LABOR_ONSET_GROUP_FINAL")
+
+
+def scan_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The period calendar as typed, all text, with its row order as ``ordinal`` (0-based)."""
+    return tables.load_calendar(spark, folder)

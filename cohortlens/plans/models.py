@@ -25,6 +25,16 @@ def final_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return common.cohort(spark, folder, "final")
 
 
+def complete_case_design(spark: SparkSession, folder: str) -> DataFrame:
+    """Design rows of the adjusted cesarean model: complete cases, exposure 0/1, constant column first."""
+    df = with_exposure(final_cohort(spark, folder))
+    names = ["CS_BINARY_FINAL", EXPOSURE, *P.COVARIATES]
+    values = {n: F.col(n).cast("double") for n in names}
+    design = df.select("row_id", *[F.when(~F.isnan(c), c).alias(n) for n, c in values.items()]).dropna(subset=names)
+    return design.select("row_id", F.lit(1.0).alias(inference.CONST), EXPOSURE, *P.COVARIATES,
+                         F.col("CS_BINARY_FINAL").alias("outcome"))
+
+
 def crude_odds_ratio(spark: SparkSession, folder: str) -> DataFrame:
     df = final_cohort(spark, folder)
     exposed = F.when(F.col("onset_group").isNotNull(), F.col("onset_group") == P.INDUCED)
