@@ -111,14 +111,6 @@ def _std_columns(predictors: Sequence[str], means: np.ndarray, sds: np.ndarray)
     return [F.lit(1.0)] + [(_c(p) - F.lit(float(m))) / F.lit(float(s)) for p, m, s in zip(predictors, means, sds)]
 
 
-def _linear(xs: list[Column], b: list[Column]) -> Column:
-    eta = None
-    for x, coef in zip(xs, b):
-        term = x * coef
-        eta = term if eta is None else eta + term
-    return eta
-
-
 def _with_coefficients(df: DataFrame, values: np.ndarray, prefix: str) -> tuple[DataFrame, list[Column]]:
     """Attach the current coefficients as a broadcast one-row table.
 
@@ -130,8 +122,9 @@ def _with_coefficients(df: DataFrame, values: np.ndarray, prefix: str) -> tuple[
     return df.crossJoin(F.broadcast(coef)), [F.col(n) for n in names]
 
 
-def _softplus(eta: Column) -> Column:
-    return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+def _linear_sql(xs: list[str], prefix: str, offset: int = 0) -> str:
+    """SQL text of sum_j x_j * _{prefix}{offset + j}, the linear predictor over the coefficient columns."""
+    return " + ".join(f"{x} * _{prefix}{offset + j}" for j, x in enumerate(xs))
 
 
 def fit_logistic(df: DataFrame, outcome: str, predictors: Sequence[str], max_iter: int = P.LOGIT_MAX_ITER,
@@ -150,24 +143,23 @@ def fit_logistic(df: DataFrame, outcome: str, predictors: Sequence[str], max_ite
         xs_def = _std_columns(predictors, means, sds)
         p = len(terms)
         std = design.select(_c(outcome).alias("_y"), *[x.alias(f"_x{j}") for j, x in enumerate(xs_def)])
-        xs = [F.col(f"_x{j}") for j in range(p)]
-        y = F.col("_y")
         b = np.zeros(p)
         b[0] = math.log(events / (n - events))
         last_ll = None
         hess = None
+        xs = [f"_x{j}" for j in range(p)]
+        aggs = [f"sum(_r * _x{j}) AS g{j}" for j in range(p)]
+        aggs += [f"sum(_w * _x{j} * _x{k}) AS h{j}_{k}" for j in range(p) for k in range(j, p)]
+        aggs.append("sum(_ll) AS ll")
         for it in range(1, max_iter + 1):
-            # Per-row terms are projected once; the aggregate only sums products of them.
-            with_b, bcols = _with_coefficients(std, b, "_b")
-            rows = with_b.select(y, *xs, _linear(xs, bcols).alias("_eta"))
-            rows = rows.select(y, *xs, "_eta", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))).alias("_mu"))
-            rows = rows.select(*xs, (y - F.col("_mu")).alias("_r"), (F.col("_mu") * (F.lit(1.0) - F.col("_mu"))).alias("_w"),
-                               (y * F.col("_eta") - _softplus(F.col("_eta"))).alias("_ll"))
-            r, w = F.col("_r"), F.col("_w")
-            aggs = [F.sum(r * xs[j]).alias(f"g{j}") for j in range(p)]
-            aggs += [F.sum(w * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(p) for k in range(j, p)]
-            aggs.append(F.sum("_ll").alias("ll"))
-            row = rows.agg(*aggs).first()
+            # Per-row terms are projected once; the aggregate only sums products of them. The step is
+            # written as SQL text so the JVM parses it in one call instead of one call per operator.
+            with_b, _ = _with_coefficients(std, b, "_b")
+            rows = with_b.selectExpr("_y", *xs, f"{_linear_sql(xs, 'b')} AS _eta")
+            rows = rows.selectExpr("_y", *xs, "_eta", "1.0D / (1.0D + exp(-_eta)) AS _mu")
+            rows = rows.selectExpr(*xs, "_y - _mu AS _r", "_mu * (1.0D - _mu) AS _w",
+                                   "_y * _eta - (greatest(_eta, 0.0D) + log1p(exp(-abs(_eta)))) AS _ll")
+            row = rows.selectExpr(*aggs).first()
             grad = np.array([row[f"g{j}"] for j in range(p)], dtype=float)
             hess = np.zeros((p, p))
             for j in range(p):
@@ -263,42 +255,35 @@ def fit_multinomial(df: DataFrame, class_col: str, classes: Sequence[str], predi
         xs_def = _std_columns(predictors, means, sds)
         std = design.select(*[(F.col("_cls") == c).cast("double").alias(f"_y{i}") for i, c in enumerate(classes[1:])],
                             *[x.alias(f"_x{j}") for j, x in enumerate(xs_def)])
-        xs = [F.col(f"_x{j}") for j in range(p)]
-        ys = [F.col(f"_y{i}") for i in range(k)]
         b = np.zeros((k, p))
         for i in range(k):
             b[i, 0] = math.log(class_n[i + 1] / class_n[0])
         last_ll = None
         info = None
+        xs = [f"_x{j}" for j in range(p)]
+        ys = [f"_y{i}" for i in range(k)]
+        etas = [f"_eta{i}" for i in range(k)]
+        probs = [f"_p{i}" for i in range(k)]
+        aggs = []
+        for i in range(k):
+            aggs += [f"sum(({ys[i]} - {probs[i]}) * _x{j}) AS g{i}_{j}" for j in range(p)]
+        for i in range(k):
+            for l in range(i, k):
+                wt = f"{probs[i]} * (1.0D - {probs[i]})" if i == l else f"(-{probs[i]}) * {probs[l]}"
+                aggs += [f"sum({wt} * _x{j} * _x{m}) AS h{i}_{l}_{j}_{m}" for j in range(p) for m in range(j, p)]
+        ll_terms = " + ".join(f"{ys[i]} * {etas[i]}" for i in range(k))
+        aggs.append(f"sum(({ll_terms}) - (_top + log(_den))) AS ll")
+        denom = " + ".join(["exp(-_top)"] + [f"exp({e} - _top)" for e in etas])
         for it in range(1, max_iter + 1):
-            # Linear predictors, then stable class probabilities, each projected once per row.
-            with_b, bcols = _with_coefficients(std, b.reshape(-1), "_b")
-            rows = with_b.select(*ys, *xs, *[_linear(xs, bcols[i * p:(i + 1) * p]).alias(f"_eta{i}") for i in range(k)])
-            etas = [F.col(f"_eta{i}") for i in range(k)]
-            rows = rows.select(*ys, *xs, *etas, F.greatest(F.lit(0.0), *etas).alias("_top"))
-            top = F.col("_top")
-            denom_expr = F.exp(-top)
-            for e in etas:
-                denom_expr = denom_expr + F.exp(e - top)
-            rows = rows.select(*ys, *xs, *etas, "_top", denom_expr.alias("_den"))
-            rows = rows.select(*ys, *xs, *etas, "_top", "_den",
-                               *[(F.exp(etas[i] - top) / F.col("_den")).alias(f"_p{i}") for i in range(k)])
-            probs = [F.col(f"_p{i}") for i in range(k)]
-            denom = F.col("_den")
-            std_iter = rows
-            aggs = []
-            for i in range(k):
-                aggs += [F.sum((ys[i] - probs[i]) * xs[j]).alias(f"g{i}_{j}") for j in range(p)]
-            for i in range(k):
-                for l in range(i, k):
-                    wt = probs[i] * (F.lit(1.0) - probs[i]) if i == l else -probs[i] * probs[l]
-                    aggs += [F.sum(wt * xs[j] * xs[m]).alias(f"h{i}_{l}_{j}_{m}") for j in range(p) for m in range(j, p)]
-            ll_terms = None
-            for i in range(k):
-                t_i = ys[i] * etas[i]
-                ll_terms = t_i if ll_terms is None else ll_terms + t_i
-            aggs.append(F.sum(ll_terms - (top + F.log(denom))).alias("ll"))
-            row = std_iter.agg(*aggs).first()
+            # Linear predictors, then stable class probabilities, each projected once per row; the step
+            # is SQL text so the JVM parses it in one call instead of one call per operator.
+            with_b, _ = _with_coefficients(std, b.reshape(-1), "_b")
+            rows = with_b.selectExpr(*ys, *xs, *[f"{_linear_sql(xs, 'b', i * p)} AS _eta{i}" for i in range(k)])
+            rows = rows.selectExpr(*ys, *xs, *etas, f"greatest(0.0D, {', '.join(etas)}) AS _top")
+            rows = rows.selectExpr(*ys, *xs, *etas, "_top", f"{denom} AS _den")
+            rows = rows.selectExpr(*ys, *xs, *etas, "_top", "_den",
+                                   *[f"exp({etas[i]} - _top) / _den AS {probs[i]}" for i in range(k)])
+            row = rows.selectExpr(*aggs).first()
             grad = np.array([row[f"g{i}_{j}"] for i in range(k) for j in range(p)], dtype=float)
             info = np.zeros((k * p, k * p))
             for i in range(k):
