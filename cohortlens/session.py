@@ -24,6 +24,8 @@ def build_session(master: str | None = None, app_name: str = "cohortlens",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoints written to cut lineage are removed by Spark once nothing references them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if driver_memory:
         conf["spark.driver.memory"] = driver_memory
