@@ -201,12 +201,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: i
     if not 0 <= max_bits <= 3:
         raise ValueError("the search keys are complete up to three differing bits")
     filed = prints.mapInArrow(_file_keys, "key long, print long")
-    blocks = (filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-              .select("key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
+    crowded = (filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > block_rows)
+               .select("key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("print"), blocks).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
         "key", F.least(own, other), F.greatest(own, other)))
-    placed = filed.join(blocks, "key").select("print", F.explode(pairs).alias("place"))
+    placed = filed.join(crowded, "key", "left").select("print", F.explode(pairs).alias("place"))
     return (placed.repartition("place").sortWithinPartitions("place", "print")
             .mapInArrow(_compare(max_bits), "u long, v long"))
 
