@@ -3,11 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import simhash
+from cohortlens.llm import decontaminate, language, mixing, sharding, simhash
 from cohortlens.sources.tables import read_table
 
-DOCUMENTS = "documents"
+DOCUMENTS, BENCHMARK = "documents", "benchmark"
+SHARDS = 8
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words that the mix takes of it and the target of its source."""
+    return mixing.mix_sources(read_table(spark, folder, DOCUMENTS)).select(
+        "doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every region of a document that repeats a benchmark passage, with the edits between the two."""
+    return decontaminate.benchmark_matches(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, BENCHMARK))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard by its id, its place there, and its shard if one more were added."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_table(spark, folder, DOCUMENTS).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"))
+    return sharding.assign_shards(sized, SHARDS)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the ids is held out from learning."""
+    docs = read_table(spark, folder, DOCUMENTS).withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = language.learn(docs.filter("NOT held_out"))
+    return language.identify(docs, model, carried=["doc_id", "held_out"])
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

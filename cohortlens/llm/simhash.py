@@ -235,3 +235,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     named = reached.join(lowest, "root").select("print", "component_id")
     return marked.join(named, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one of the smallest id, all columns as they are.
+
+    Of several rows with that id one stays. Rows without an id cannot be told apart and all stay.
+    """
+    kept = near_duplicates(docs, shingle_words, max_bits, id_col, text_col).filter(
+        F.col(id_col) == F.col("component_id")).select("component_id").distinct()
+    named = docs.join(kept, docs[id_col].cast("long") == kept["component_id"], "left_semi").dropDuplicates([id_col])
+    return named.unionByName(docs.filter(F.col(id_col).isNull()))
