@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, language, mixing, sharding, simhash
+from cohortlens.llm import decontaminate, language, mixing, quality, sharding, simhash, tokens
+from cohortlens.session import checkpoint_dir
 from cohortlens.sources.tables import read_table
 
 DOCUMENTS, BENCHMARK = "documents", "benchmark"
 SHARDS = 8
 
 
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word and line counts, and whether the rules and the line labelling keep it."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    return quality.judge(docs, quality.learn(docs, read_table(spark, folder, "labels"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that the mix takes of it and the target of its source."""
     return mixing.mix_sources(read_table(spark, folder, DOCUMENTS)).select(
@@ -32,6 +43,17 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(sized, SHARDS)
 
 
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in the token files written from all documents.
+
+    ``tokenizer`` is a tokenizer's path; without it, the default file in the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(checkpoint_dir(spark), "token-files", uuid.uuid4().hex)
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE)
+    tokens.write_tokens(read_table(spark, folder, DOCUMENTS), path, tokenizer)
+    return tokens.token_digests(tokens.read_tokens(spark, path))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language; a quarter of the ids is held out from learning."""
     docs = read_table(spark, folder, DOCUMENTS).withColumn(
