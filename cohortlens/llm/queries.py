@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, language, mixing, quality, sharding, simhash, tokens
+from cohortlens.llm import decontaminate, language, mixing, pages, quality, sharding, simhash, tokens
 from cohortlens.session import checkpoint_dir
 from cohortlens.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest document id of its near-duplicate group."""
     return simhash.near_duplicates(read_table(spark, folder, DOCUMENTS))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

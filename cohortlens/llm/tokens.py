@@ -79,12 +79,14 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.pieces(t) if t else [] for t in texts]
-        ids = {p: self.known.get(p) for p in set().union(*cut)}
-        fresh = self.encode_pieces([p for p, x in ids.items() if x is None])
-        ids.update(fresh)
-        if len(self.known) < _REMEMBERED:  # when full, it already has the frequent pieces
-            self.known.update((p, x) for p, x in fresh.items() if len(p) <= _SHORT)
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+        fresh = set().union(*cut).difference(self.known)
+        self.known.update(self.encode_pieces(list(fresh)))
+        out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        full = len(self.known) > _REMEMBERED  # then it already has the frequent pieces
+        for piece in fresh:
+            if full or len(piece) > _SHORT:
+                del self.known[piece]
+        return out
 
 
 def _encoder(path: str) -> Encoder:
