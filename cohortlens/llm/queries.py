@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, language, mixing, pages, quality, sharding, simhash, tokens
+from cohortlens.llm import decontaminate, language, mixing, pages, quality, sharding, simhash, surrogates, tokens
 from cohortlens.session import checkpoint_dir
 from cohortlens.sources.tables import read_table
 
@@ -70,3 +70,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document's text with its personal data replaced.
+
+    ``key`` is the secret that the surrogates are drawn with; without it, the session's setting
+    spark.cohortlens.surrogateKey, or else a key that anyone can look up here.
+    """
+    key = key or spark.conf.get("spark.cohortlens.surrogateKey", "cohortlens")
+    return surrogates.replace_personal_data(read_table(spark, folder, DOCUMENTS), key)
