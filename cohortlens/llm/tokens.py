@@ -23,7 +23,7 @@ from cohortlens.llm.components import store
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true",
-               "orc.row.index.stride": "1000", "orc.stripe.size": str(32 << 20), "compression": "zstd"}
+               "orc.row.index.stride": "1000", "orc.stripe.size": str(32 << 20), "compression": "lz4"}
 #: Pieces whose ids a worker remembers, and the longest piece among them.
 _REMEMBERED, _SHORT = 800_000, 40
 _UNUSUAL = [c for c in map(chr, range(0x10000)) if (c.isspace() or c in "᠎​⁠﻿") and c not in " \n"]
