@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.batches import groups
+from cohortlens.llm.batches import text_groups
 
 GRAM_CHARS = 12
 EDIT_SHARE = 0.05
@@ -130,10 +130,10 @@ class PassageIndex:
         return [x for rows in found.values() for x in rows]
 
 
-def matches_in(index: PassageIndex, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-    """(text number, item id, start, end, edits) of every region that holds a passage of the index."""
-    for first, last in groups(texts):
-        codes = [codes_of(t) for t in texts[first:last]]
+def matches_in(index: PassageIndex, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    """(row, item id, start, end, edits) of every region of a text that holds a passage of the index."""
+    for first, texts in text_groups(column):
+        codes = [codes_of(t) for t in texts]
         plain, at = zip(*(plain_codes(c) for c in codes))
         # Between texts lies a code that no passage has, so nothing is found across them.
         joined = np.concatenate([np.concatenate((p, np.full(1, 0xFFFFFFF0, p.dtype))) for p in plain])
@@ -167,7 +167,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, gram_chars: int = G
     def search(index: PassageIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = list(matches_in(index, [x.as_py() or "" for x in batch["text"]]))
+                rows = list(matches_in(index, batch["text"]))
                 columns = [batch["id"].take(pa.array([r[0] for r in rows], pa.int64())),
                            *(pa.array([r[k] for r in rows], pa.int64()) for k in range(1, 5))]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
@@ -186,7 +186,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, gram_chars: int = G
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 kept = np.ones(len(batch), bool)
-                kept[[r[0] for r in matches_in(index, [x.as_py() or "" for x in batch["text"]])]] = False
+                kept[[r[0] for r in matches_in(index, batch["text"])]] = False
                 yield batch.select(["row"]).filter(pa.array(kept))
         return run
 

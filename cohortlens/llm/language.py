@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cohortlens.llm.batches import groups
+from cohortlens.llm.batches import text_groups
 from cohortlens.llm.chain import adam, marginals
 
 UNDETERMINED = "und"
@@ -159,9 +159,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", carr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = [x.as_py() or "" for x in batch["text"]], []
-            for start, end in groups(texts):
-                found += model.predict(texts[start:end]) if model.languages else [(UNDETERMINED, 0.0)] * (end - start)
+            found = []
+            for _, texts in text_groups(batch["text"]):
+                found += model.predict(texts) if model.languages else [(UNDETERMINED, 0.0)] * len(texts)
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array([x[0] for x in found], pa.string()),
                                               pa.array([x[1] for x in found], pa.float64())], ["row", "lang_pred", "score"])
 

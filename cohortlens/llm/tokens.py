@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import groups
+from cohortlens.llm.batches import text_groups
 from cohortlens.llm.components import store
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -105,13 +105,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, encoder = np.array([end_id], "<u4").tobytes(), _encoder(tokenizer)
         for batch in batches:
-            texts = [x.as_py() or "" for x in batch["text"]]
-            for first, last in groups(texts):
-                ids = [x + end for x in encoder.encode(texts[first:last])]
+            for first, texts in text_groups(batch["text"]):
+                ids = [x + end for x in encoder.encode(texts)]
                 offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, last - first), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
+                    [batch["doc_id"].slice(first, len(texts)), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
 
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id")
