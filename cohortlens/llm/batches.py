@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked through together; a longer text stands alone.
-GROUP_BYTES = 1 << 19
+GROUP_BYTES = 1 << 18
 
 
 def text_groups(column: pa.Array, most: int = GROUP_BYTES) -> Iterator[tuple[int, list[str]]]:

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortlens.llm.batches import text_groups
 
@@ -182,15 +181,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, gram_chars: int = G
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, gram_chars: int = GRAM_CHARS, edit_share: float = EDIT_SHARE,
                       block_chars: int = BLOCK_CHARS, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``benchmark_matches`` would report, all columns as they are."""
+    at = docs.columns.index(text_col)
+
     def clean(index: PassageIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 kept = np.ones(len(batch), bool)
-                kept[[r[0] for r in matches_in(index, batch["text"])]] = False
-                yield batch.select(["row"]).filter(pa.array(kept))
+                kept[[r[0] for r in matches_in(index, batch.column(at))]] = False
+                yield batch.filter(pa.array(kept))
         return run
 
     for index in passage_blocks(benchmark, gram_chars, edit_share, block_chars):
-        rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-        docs = rows.mapInArrow(clean(index), StructType([rows.schema["row"]])).select("row.*")
+        docs = docs.mapInArrow(clean(index), docs.schema)
     return docs

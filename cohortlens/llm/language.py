@@ -171,9 +171,17 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", carr
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose language is undetermined or fills less than ``least_score`` of the text."""
-    judged = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return identify(judged, model, carried=["row"]).filter(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for _, texts in text_groups(batch.column(at)):
+                found = model.predict(texts) if model.languages else [(UNDETERMINED, 0.0)] * len(texts)
+                kept += [lang != UNDETERMINED and score >= least_score for lang, score in found]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text",
