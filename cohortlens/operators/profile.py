@@ -220,7 +220,7 @@ def value_distribution(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = column_value_counts(df, present)
     order = df.sparkSession.createDataFrame([(i, n) for i, n in enumerate(present)], "position bigint, variable string")
     totals = counts.groupBy("column").agg(F.sum("count").alias("_rows"))
-    return (counts.join(totals, "column").withColumnRenamed("column", "variable").join(F.broadcast(order), "variable")
+    return (counts.join(F.broadcast(totals), "column").withColumnRenamed("column", "variable").join(F.broadcast(order), "variable")
             .select("variable", F.coalesce("value", F.lit(MISSING_LABEL)).alias("value"), F.col("count").cast("long"),
                     safe_ratio(F.col("count"), F.col("_rows")).alias("pct"), "position")
             .orderBy("position", F.col("count").desc(), "value").drop("position"))

@@ -22,7 +22,7 @@ from cohortlens.session import cut_lineage
 TYPE_WORDS = ("numeric", "nominal", "ordinal", "categorical", "integer", "text", "string", "date", "datetime")
 # A code: a run of letters, digits, _ . - after the cell start, a comma, white space, ';' or '/',
 # followed (spaces allowed) by '=', ':' or the full-width colon.
-CODE_PATTERN = r"(?:^|[,\s;/])([A-Za-z0-9_.\-]+)\s*[=:：]"
+CODE_PATTERN = r"(?U)(?:^|[,\s;/])([A-Za-z0-9_.\-]+)\s*[=:：]"
 
 
 def _c(name: str) -> Column:

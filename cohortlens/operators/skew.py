@@ -3,8 +3,9 @@
 A placeholder key (or NULL) may hold a large share of all rows. A window partitioned by the key, or a
 plain shuffle join on it, would send that whole group to one task. Instead the per-key statistics are
 pre-aggregated (map-side combine), keys holding at least ``hot_fraction`` of all rows are broadcast
-(at most ``1 / hot_fraction`` of them, so the broadcast is bounded), and rows of those hot keys are
-salted so the shuffle join for the remaining keys never concentrates them.
+(at most ``1 / hot_fraction`` of them, so the broadcast is bounded), and the shuffle join for the
+remaining keys is also keyed by a hash: of the key for them, of the row id for rows of hot keys, which
+therefore spread over all tasks.
 """
 
 from __future__ import annotations
@@ -52,12 +53,12 @@ def attach_key_table(df: DataFrame, per_key: DataFrame, keys: list[str], count_n
                                         *[F.col(f"`{n}`").alias(f"_h_{n}") for n in stat_names], F.lit(True).alias("_is_hot"))
     cold = graded.filter(~F.col("_hot")).select(*[F.col(f"`{k}`").alias(f"_ck{i}") for i, k in enumerate(keys)],
                                                  *[F.col(f"`{n}`").alias(f"_c_{n}") for n in stat_names],
-                                                 F.lit(-1).cast("long").alias("_csalt"), F.lit(True).alias("_is_cold"))
+                                                 F.xxhash64(*[F.col(f"`{k}`") for k in keys]).alias("_csalt"), F.lit(True).alias("_is_cold"))
 
     hot_cond = reduce(lambda a, b: a & b, [F.col(f"`{k}`").eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)])
     with_hot = df.join(F.broadcast(hot), hot_cond, "left")
     salt = F.when(F.col("_is_hot").isNotNull(),
-                  F.pmod(F.xxhash64(F.col(f"`{spread_by}`")), F.lit(salt_buckets))).otherwise(F.lit(-1)).cast("long")
+                  F.pmod(F.xxhash64(F.col(f"`{spread_by}`")), F.lit(salt_buckets))).otherwise(F.xxhash64(*[F.col(f"`{k}`") for k in keys]))
     with_hot = with_hot.withColumn("_salt", salt)
     cold_cond = reduce(lambda a, b: a & b, [F.col(f"`{k}`").eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)])
     out = with_hot.join(cold, cold_cond & (F.col("_salt") == F.col("_csalt")), "left")

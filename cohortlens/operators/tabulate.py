@@ -325,15 +325,16 @@ def box_stats(df: DataFrame, group_col: str, variable: str) -> DataFrame:
     v = _c(variable).cast("double")
     vals = df.select(_c(group_col).alias("group"), F.when(~F.isnan(v), v).alias("v")).filter(
         F.col("group").isNotNull() & F.col("v").isNotNull())
-    q = vals.groupBy("group").agg(F.count(F.lit(1)).alias("n"),
-                                  F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    vals = vals.groupBy("group", "v").agg(F.count(F.lit(1)).alias("times"))  # the records are not shuffled by group
+    q = vals.groupBy("group").agg(F.sum("times").alias("n"),
+                                  F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), "times").alias("_q"))
     q = q.select("group", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     w = vals.join(q, "group").groupBy("group").agg(
         F.min(F.when(inside, F.col("v"))).alias("whisker_low"), F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"))
+        F.sum(F.when(inside, 0).otherwise(F.col("times"))).alias("outliers"))
     return q.join(w, "group").select("group", F.col("n").cast("long"), F.col("q1").cast("double"), F.col("median").cast("double"),
                                      F.col("q3").cast("double"), "whisker_low", "whisker_high",
                                      F.col("outliers").cast("long")).orderBy("group")

@@ -199,7 +199,9 @@ def audit_raw_export(spark: SparkSession, folder: str) -> DataFrame:
     dup_rows = quality.duplicate_rows(raw)
     dup_ids = quality.duplicate_ids(records)
     ranges = quality.range_violations(records)
-    unit = quality.unit_consistency(records)
+    gestation = ("gestat_week", "gestat_day", "gestat_days_all")
+    unit = quality.unit_consistency(records.withColumns(
+        {c: F.lit(None).cast("double") for c in gestation if c not in records.columns}))
     domain = quality.domain_violations(records, codes, checks.CODEBOOK_VARIABLES)
     store = StageStore(spark, folder)
     store.write_reports("audit", {
@@ -368,10 +370,12 @@ def preliminary_models(spark: SparkSession, folder: str) -> DataFrame:
             res = inference.fit_logistic(cohort, f"_{outcome}", [models.EXPOSURE, *covs])
             fits[f"{outcome}:{model}"] = res
             rows += [(outcome, model, *r, res.n, res.events, res.converged) for r in inference.term_rows(res)]
-    sens = inference.fit_logistic(cohort.filter(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW") == 0), "_cesarean",
+    # The final stage overwrites the review flag of the sensitivity labels, which this refit needs.
+    cohort = cohort.withColumn("_review", labels.classify_sensitivity_columns()["FLAG_LABOR_ONSET_REQUIRES_REVIEW"])
+    sens = inference.fit_logistic(cohort.filter(F.col("_review") == 0), "_cesarean",
                                   [models.EXPOSURE, *P.COVARIATES])
-    excl = cohort.agg(F.count_if(~F.coalesce(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW") == 0, F.lit(False))).alias("excluded"),
-                      F.count_if(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW") == 0).alias("remaining"))
+    excl = cohort.agg(F.count_if(F.col("_review") != 0).alias("excluded"),
+                      F.count_if(F.col("_review") == 0).alias("remaining"))
     crude = inference.crude_odds_ratio(cohort, {"cesarean": "_cesarean", "operative": "_operative"},
                                        F.col(models.EXPOSURE) == 1)
     store = StageStore(spark, folder)
@@ -442,9 +446,3 @@ def baseline_table_job(spark: SparkSession, folder: str) -> DataFrame:
     store.write_reports("baseline", {"cohort_integrity": integrity, "baseline_table": table,
                                      "baseline_metadata": models.baseline_imbalance(spark, folder)})
     return table
-
-
-def candidate_variable_blueprint(spark: SparkSession, folder: str) -> DataFrame:
-    """Declared analysis variables with their role and whether the candidate stage carries them."""
-    interim = common.stages.interim_stage(common.records(spark, folder), with_duplicate_flag=False)
-    return variable_blueprint(common.stages.candidate_stage(interim))

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens import __version__
+from cohortlens import __version__, presets
 from cohortlens.plans import stages
 from cohortlens.session import output_root
 from cohortlens.sources import snapshots, tables
@@ -40,7 +40,8 @@ def _file_signature(spark: SparkSession, path: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, folder: str, names=(tables.RECORDS, tables.CALENDAR)) -> str:
-    sig = [f"cohortlens={__version__}", f"rules={STAGE_RULES_VERSION}"]
+    rules = sorted((k, repr(v)) for k, v in vars(presets).items() if k.isupper())
+    sig = [f"cohortlens={__version__}", f"rules={STAGE_RULES_VERSION}", repr(rules)]
     sig += [_file_signature(spark, tables.table_path(folder, n)) for n in names]
     return hashlib.sha1("\n".join(sig).encode()).hexdigest()[:16]
 

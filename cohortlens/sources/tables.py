@@ -90,8 +90,10 @@ def with_ordinal(df: DataFrame, name: str = "ordinal") -> DataFrame:
 
 
 def load_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """The period calendar with an ``ordinal`` column giving its row order."""
-    return with_ordinal(read_table(spark, folder, CALENDAR))
+    """The period calendar with an ``ordinal`` column giving its row order, by file name and then row."""
+    calendar = read_table(spark, folder, CALENDAR)
+    placed = calendar.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("_pos"))
+    return placed.withColumn("ordinal", (F.row_number().over(Window.orderBy("_pos")) - 1).cast("long")).drop("_pos")
 
 
 def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:

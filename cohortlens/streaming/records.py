@@ -8,6 +8,7 @@ counted; the complete result is rewritten on every micro-batch.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import flag
 from cohortlens.operators import clean, labels, periods
-from cohortlens.plans.pipeline import StageStore
-from cohortlens.session import checkpoint_dir
+from cohortlens.session import checkpoint_dir, output_root
 from cohortlens.sources import tables
 
 RECORD_FLAG_COLUMNS = ("row_id", "FLAG_STAGE1_EXTREME", "FLAG_STAGE2_NEGATIVE", "FLAG_STAGE2_EXTREME",
@@ -39,6 +39,12 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return os.path.join(head, f"{name[:-1]}[{name[-1]}]")
 
 
+def stream_base(spark: SparkSession, folder: str, name: str, root: str | None = None) -> str:
+    """Where a stream keeps its table and progress: the same folder whatever files the input has by now."""
+    source = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(root or output_root(spark), "streams", source, name)
+
+
 def read_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The record table as a stream, with the batch table's schema and NaN read as NULL."""
     path = tables.table_path(folder, tables.RECORDS)
@@ -64,8 +70,7 @@ def static_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_record_flags(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Flag and label records as they arrive; each record is appended once to the output table."""
-    store = StageStore(spark, folder, root)
-    base = os.path.join(store.root, "streams", "record_flags")
+    base = stream_base(spark, folder, "record_flags", root)
     flagged = flag_and_label(read_record_stream(spark, folder), static_calendar(spark, folder))
     query = (flagged.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", os.path.join(base, "checkpoint"))
@@ -86,8 +91,7 @@ def monthly_onset_counts(records: DataFrame) -> DataFrame:
 
 def stream_monthly_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running monthly counts by final onset group, with checkpointed aggregation state."""
-    store = StageStore(spark, folder, root)
-    base = os.path.join(store.root, "streams", "monthly_counts")
+    base = stream_base(spark, folder, "monthly_counts", root)
     table = os.path.join(base, "table")
 
     def publish(batch: DataFrame, _batch_id: int) -> None:

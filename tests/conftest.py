@@ -16,7 +16,7 @@ def spark():
                .config("spark.cohortlens.outputRoot", os.path.join(scratch, "out")))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
