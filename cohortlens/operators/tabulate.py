@@ -327,7 +327,7 @@ def box_stats(df: DataFrame, group_col: str, variable: str) -> DataFrame:
         F.col("group").isNotNull() & F.col("v").isNotNull())
     vals = vals.groupBy("group", "v").agg(F.count(F.lit(1)).alias("times"))  # the records are not shuffled by group
     q = vals.groupBy("group").agg(F.sum("times").alias("n"),
-                                  F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), "times").alias("_q"))
+                                  F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("times")).alias("_q"))
     q = q.select("group", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
