@@ -1,9 +1,7 @@
 """Event times, calendar periods and time coverage.
 
-The period calendar is a small side table, and linking records to periods never shuffles them. Its
-size is checked once: a calendar of a few dozen periods becomes one compiled CASE chain of literal
-bounds, a larger one is broadcast as one sorted array matched per row, and a calendar too large for
-that falls back to a day-bucketed equi-join.
+Linking records to the period calendar never shuffles them: the calendar becomes a table of days, each with
+the period that wins it, and every record looks its day up.
 """
 
 from __future__ import annotations
@@ -11,15 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType, DateType
 
 from cohortlens import presets as P
 from cohortlens.functions.text import strip_text
 
-MAX_BROADCAST_PERIODS = 100_000
-MAX_INLINE_PERIODS = 64
 DATE_PATTERNS = ((r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"), (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"))
 TIMESTAMP_TEXT_PATTERNS = (
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
@@ -74,21 +70,22 @@ def parse_calendar(calendar: DataFrame) -> DataFrame:
     ).withColumn("usable", F.col("start").isNotNull() & F.col("end").isNotNull())
 
 
-class PeriodTable:
-    """Usable calendar periods, sized once, ready to link many record sets."""
+def period_days(calendar: DataFrame) -> DataFrame:
+    """Every day of every usable period that doesn't end before it starts, one row per period and day."""
+    usable = parse_calendar(calendar).filter(F.col("usable") & (F.col("start") <= F.col("end")))
+    return usable.select("ordinal", "period_name", "start", "end", F.explode(F.sequence("start", "end")).alias("day"))
 
-    def __init__(self, calendar: DataFrame, max_broadcast: int = MAX_BROADCAST_PERIODS,
-                 max_inline: int = MAX_INLINE_PERIODS):
-        self.periods = parse_calendar(calendar).filter("usable").select(
-            "ordinal", "period_name", F.col("start").cast("timestamp_ntz").alias("lo"),
-            F.col("end").cast("timestamp_ntz").alias("hi"), "start", "end")
-        self.size = self.periods.count()
-        self.broadcastable = self.size <= max_broadcast
-        # Within the inline bound the rows themselves (name and two dates each) are read once.
-        self.inline = (self.periods.select("ordinal", "period_name", "start", "end").orderBy("ordinal").collect()
-                       if self.broadcastable and self.size <= max_inline else None)
-        self.packed = self.periods.agg(F.sort_array(F.collect_list(
-            F.struct("ordinal", "period_name", "lo", "hi", "start", "end"))).alias("_periods"))
+
+def winning_periods(calendar: DataFrame) -> DataFrame:
+    """Per day, the last calendar row that holds its midnight (``at_midnight``) and its later times (``later``).
+
+    Bounds are midnights, so a period's last day belongs to it at 00:00 only. There is one row a day at most,
+    however many periods overlap.
+    """
+    period = F.struct("period_name", "start", "end")
+    return period_days(calendar).groupBy("day").agg(
+        F.max_by(period, "ordinal").alias("at_midnight"),
+        F.max_by(period, F.when(F.col("day") < F.col("end"), F.col("ordinal"))).alias("later"))
 
 
 def _lineage(match: Column) -> Column:
@@ -97,63 +94,59 @@ def _lineage(match: Column) -> Column:
                  F.lit("..."), match["end"].cast("string")))
 
 
-def link_periods(df: DataFrame, calendar: DataFrame | PeriodTable, time_col: str, out_col: str,
-                 lineage_col: str | None = None, max_broadcast: int = MAX_BROADCAST_PERIODS,
-                 max_inline: int = MAX_INLINE_PERIODS) -> DataFrame:
+def link_periods(df: DataFrame, calendar: DataFrame, time_col: str, out_col: str, lineage_col: str | None = None) -> DataFrame:
     """Left point-in-interval link: start 00:00 <= time <= end 00:00; the last calendar row wins.
 
-    Row count never changes. A NULL time or no match gives NULL. The calendar's size is checked
-    once: up to ``max_inline`` periods it is a CASE chain, up to ``max_broadcast`` a broadcast sorted
-    array, and beyond that the day-bucketed join runs.
+    Row count never changes. A NULL time or no match gives NULL. The records, which may be a stream, stay in
+    place: they look their day up in a broadcast table that has one row a calendar day at most, four million
+    for all years of four digits.
     """
-    table = calendar if isinstance(calendar, PeriodTable) else PeriodTable(calendar, max_broadcast, max_inline)
-    if not table.broadcastable:
-        return _link_periods_by_day(df, table.periods, time_col, out_col, lineage_col)
-    if table.inline is not None:
-        return _link_periods_inline(df, table.inline, time_col, out_col, lineage_col)
     t = _c(time_col)
-    match = F.try_element_at(F.filter(F.col("_periods"), lambda p: (p["lo"] <= t) & (t <= p["hi"])), F.lit(-1))
-    keep = [F.col(f"`{c}`") for c in df.columns if c not in (out_col, lineage_col)]
-    out = df.crossJoin(F.broadcast(table.packed)).select(*keep, match.alias("_match"))
+    keep = [_c(c) for c in df.columns if c not in (out_col, lineage_col)]
+    days = F.broadcast(winning_periods(calendar).withColumnRenamed("day", "_day"))
+    linked = df.join(days, F.to_date(t) == F.col("_day"), "left")
+    match = F.when(t == F.col("_day").cast("timestamp_ntz"), F.col("at_midnight")).otherwise(F.col("later"))
+    out = linked.select(*keep, match.alias("_match"))
     extra = [F.col("_match.period_name").alias(out_col)]
     if lineage_col:
         extra.append(_lineage(F.col("_match")).alias(lineage_col))
     return out.select(*keep, *extra)
 
 
-def _link_periods_inline(df: DataFrame, rows: list, time_col: str, out_col: str, lineage_col: str | None) -> DataFrame:
-    """Small-calendar path: one CASE chain over literal bounds, tested from the last calendar row back."""
+def calendar_link_audit(calendar: DataFrame, df: DataFrame, time_col: str = "delivery_time") -> DataFrame:
+    """Per calendar row: whether it is usable, the records it takes or loses to later rows, and its overlaps.
+
+    ``assigned_whole_day`` counts the records it would take if periods lasted through their last day.
+    ``unlinked`` (records with a time that no period takes) is the same on every row. Records are counted by
+    day first, so only those counts meet the calendar.
+    """
     t = _c(time_col)
-    name = lineage = None
-    for row in reversed(rows):
-        hit = (F.lit(row["start"]).cast("timestamp_ntz") <= t) & (t <= F.lit(row["end"]).cast("timestamp_ntz"))
-        text = F.lit(f"calendar:{row['period_name']}:{row['start'].isoformat()}...{row['end'].isoformat()}")
-        name = F.when(hit, F.lit(row["period_name"])) if name is None else name.when(hit, F.lit(row["period_name"]))
-        lineage = F.when(hit, text) if lineage is None else lineage.when(hit, text)
-    cols = {out_col: name if name is not None else F.lit(None).cast("string")}
-    if lineage_col:
-        cols[lineage_col] = (lineage.otherwise(F.lit("no_period_matched")) if lineage is not None
-                             else F.lit("no_period_matched"))
-    return df.withColumns(cols)
-
-
-def _link_periods_by_day(df: DataFrame, periods: DataFrame, time_col: str, out_col: str,
-                         lineage_col: str | None) -> DataFrame:
-    """Large-calendar path: explode periods to days, equi-join on the day, keep the latest calendar row."""
-    days = (periods.filter(F.col("start") <= F.col("end"))
-            .withColumn("_day", F.explode(F.sequence("start", "end")))
-            .select("_day", "ordinal", "period_name", "start", "end", "hi"))
-    # The unique row id keys the join back; without one, a generated id is used.
-    rid = _c("row_id") if "row_id" in df.columns else F.monotonically_increasing_id()
-    keyed = df.withColumn("_rid", rid).withColumn("_day", F.to_date(_c(time_col)))
-    hits = (keyed.select("_rid", "_day", _c(time_col).alias("_t")).join(days, "_day")
-            .filter(F.col("_t") <= F.col("hi"))
-            .groupBy("_rid").agg(F.max_by(F.struct("period_name", "start", "end"), F.col("ordinal")).alias("_match")))
-    out = keyed.join(hits, "_rid", "left")
-    cols = {out_col: F.col("_match.period_name")}
-    if lineage_col:
-        cols[lineage_col] = _lineage(F.col("_match"))
-    return out.withColumns(cols).drop("_rid", "_day", "_match")
+    times = df.filter(t.isNotNull()).groupBy(
+        F.to_date(t).alias("day"), (t == F.to_date(t).cast("timestamp_ntz")).alias("midnight")).agg(F.count(F.lit(1)).alias("n"))
+    days = period_days(calendar)
+    within = F.col("midnight") | (F.col("day") < F.col("end"))
+    same_time = Window.partitionBy("day", "midnight")
+    hits = (times.join(days, "day").withColumn("_within", within)
+            .withColumn("_taker", F.max(F.when(F.col("_within"), F.col("ordinal"))).over(same_time))
+            .withColumn("_day_taker", F.max("ordinal").over(same_time)))
+    counts = hits.groupBy("ordinal").agg(*[
+        F.sum(F.when(test, F.col("n")).otherwise(0)).alias(name) for name, test in (
+            ("assigned", F.col("_within") & (F.col("ordinal") == F.col("_taker"))),
+            ("overruled", F.col("_within") & (F.col("ordinal") < F.col("_taker"))),
+            ("assigned_whole_day", F.col("ordinal") == F.col("_day_taker")))])
+    others = days.select("day", F.struct("ordinal", "period_name").alias("_other"))
+    overlaps = (days.select("day", "ordinal").join(others, "day").filter(F.col("ordinal") != F.col("_other.ordinal"))
+                .groupBy("ordinal").agg(F.sort_array(F.collect_set("_other")).alias("_others")))
+    total = times.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_times")).crossJoin(
+        counts.agg(F.coalesce(F.sum("assigned"), F.lit(0)).alias("_linked")))
+    status = (F.when(~F.col("usable"), F.lit("unparsed")).when(F.col("end") < F.col("start"), F.lit("inverted"))
+              .otherwise(F.lit("valid")))
+    return (parse_calendar(calendar).join(counts, "ordinal", "left").join(overlaps, "ordinal", "left")
+            .crossJoin(F.broadcast(total)).select(
+                "ordinal", "period_name", status.alias("status"),
+                *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("assigned", "overruled", "assigned_whole_day")],
+                F.coalesce(F.array_join("_others.period_name", "; "), F.lit("")).alias("overlaps"),
+                (F.col("_times") - F.col("_linked")).cast("long").alias("unlinked")).orderBy("ordinal"))
 
 
 def calendar_status(calendar: DataFrame, linked: DataFrame, period_col: str) -> DataFrame:

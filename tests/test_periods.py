@@ -1,4 +1,4 @@
-"""Calendar parsing, the last-wins period link (both strategies), cut-points and time counts."""
+"""Calendar parsing, the last-wins period link and its audit, cut-points and time counts."""
 
 import datetime as dt
 
@@ -8,8 +8,6 @@ from cohortlens.operators import periods
 from cohortlens.sources.tables import with_ordinal
 
 CAL_SCHEMA = "period_name string, start_date string, end_date string"
-# (max_broadcast, max_inline): literal CASE chain, broadcast sorted array, day-bucketed join.
-STRATEGIES = ((100, 64), (100, 0), (0, 0))
 
 
 def _calendar(spark, rows):
@@ -23,10 +21,8 @@ def _records(spark, times):
 def test_end_day_is_midnight_and_cutpoints_include_it(spark):
     cal = _calendar(spark, [("strict", "2021-05-17", "2023-03-19")])
     recs = _records(spark, [dt.datetime(2023, 3, 19, 0, 0), dt.datetime(2023, 3, 19, 10, 0), None])
-    for limit, inline in STRATEGIES:
-        out = periods.link_periods(recs, cal, "delivery_time", "p", max_broadcast=limit,
-                                   max_inline=inline).orderBy("row_id").collect()
-        assert [r["p"] for r in out] == ["strict", None, None]
+    out = periods.link_periods(recs, cal, "delivery_time", "p").orderBy("row_id").collect()
+    assert [r["p"] for r in out] == ["strict", None, None]
     cut = recs.select(periods.cutpoint_period("delivery_time").alias("c")).orderBy("row_id").collect()
     assert [r["c"] for r in cut] == ["strict_covid_policy_period", "strict_covid_policy_period", None]
 
@@ -36,17 +32,26 @@ def test_later_calendar_row_wins_and_rows_never_multiply(spark):
                             ("inverted", "2022-12-31", "2022-01-01"), ("open", "2022-01-01", " ")])
     times = [dt.datetime(2022, 6, 15, 8), dt.datetime(2022, 3, 1), dt.datetime(2021, 1, 1)]
     recs = _records(spark, times)
-    for limit, inline in STRATEGIES:
-        out = periods.link_periods(recs, cal, "delivery_time", "p", "lin", max_broadcast=limit,
-                                   max_inline=inline).orderBy("row_id").collect()
-        assert [r["p"] for r in out] == ["b", "a", None]
-        assert len(out) == 3 and out[2]["lin"] == "no_period_matched"
-        assert out[0]["lin"] == "calendar:b:2022-06-01...2022-07-01"
+    out = periods.link_periods(recs, cal, "delivery_time", "p", "lin").orderBy("row_id").collect()
+    assert [r["p"] for r in out] == ["b", "a", None]
+    assert len(out) == 3 and out[2]["lin"] == "no_period_matched"
+    assert out[0]["lin"] == "calendar:b:2022-06-01...2022-07-01"
     status = periods.calendar_status(cal, periods.link_periods(recs, cal, "delivery_time", "p"), "p").collect()
     assert [(r["period_name"], r["usable"], r["assigned"]) for r in status] == [
         ("a", True, 1), ("b", True, 1), ("inverted", True, 0), ("open", False, 0)]
 
 
+def test_calendar_link_audit(spark):
+    cal = _calendar(spark, [("a", "2022-01-01", "2022-01-10"), ("b", "2022-01-05", "2022-01-07"),
+                            ("inverted", "2022-12-31", "2022-01-01"), ("open", "2022-01-01", None), ("c", "2022-01-10", "2022-01-12")])
+    times = [dt.datetime(2022, 1, 2, 9), dt.datetime(2022, 1, 5), dt.datetime(2022, 1, 7, 0, 0), dt.datetime(2022, 1, 7, 3),
+             dt.datetime(2022, 1, 10), dt.datetime(2022, 1, 12, 1), dt.datetime(2023, 1, 1), None]
+    rows = periods.calendar_link_audit(cal, _records(spark, times)).collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        ("a", "valid", 2, 3, 1, "b; c", 2), ("b", "valid", 2, 0, 3, "a", 2), ("inverted", "inverted", 0, 0, 0, "", 2),
+        ("open", "unparsed", 0, 0, 0, "", 2), ("c", "valid", 1, 0, 2, "a", 2)]
+
+
 def test_monthly_and_yearly_counts(spark):
     recs = _records(spark, [dt.datetime(2021, 1, 5), dt.datetime(2021, 1, 9), dt.datetime(2023, 2, 1), None,
                             dt.datetime(2202, 1, 1)])
