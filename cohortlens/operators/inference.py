@@ -197,6 +197,85 @@ def fit_logistic(df: DataFrame, outcome: str, predictors: Sequence[str], max_ite
         design.unpersist()
 
 
+#: An information matrix beyond this condition number has no unique finite estimate.
+MAX_CONDITION = 1e12
+
+
+def fit_logistic_models(df: DataFrame, model: Column, outcome: Column, predictors: dict[str, Column],
+                        terms: dict[str, Sequence[str]], max_iter: int = P.LOGIT_MAX_ITER, tol: float = 1e-10) -> dict[str, FitResult]:
+    """Unpenalised logits of many models at once; every Newton step is one aggregate grouped by model.
+
+    ``df`` has a row for each record and model that uses it, and ``model`` tells which. ``terms`` names the
+    predictors of each model; rows that lack one of them or the outcome are left out of that model alone. A
+    model without a unique finite estimate gets status ``error`` or ``not_fit`` and doesn't stop the others.
+    """
+    names = list(predictors)
+    columns = []
+    for j, name in enumerate(names):
+        value = predictors[name].cast("double")
+        users = [m for m, used in terms.items() if name in used]
+        columns.append(F.when(~F.col("_model").isin(users), F.lit(0.0)).when(~F.isnan(value), value).alias(f"_x{j + 1}"))
+    tagged = df.withColumn("_model", model).filter(F.col("_model").isin(list(terms)))
+    design = cut_lineage(tagged.select("_model", outcome.cast("double").alias("_y"), F.lit(1.0).alias("_x0"), *columns).dropna())
+    fits = {m: FitResult(terms=[CONST, *used]) for m, used in terms.items()}
+    try:
+        for row in design.groupBy("_model").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("e")).collect():
+            fits[row["_model"]].n, fits[row["_model"]].events = int(row["n"]), int(row["e"])
+        means, sds = _scales(design, [f"_x{j + 1}" for j in range(len(names))])
+        back = _back_transform(means, sds)
+        size = len(names) + 1
+        xs = ["_x0", *[f"(_x{j + 1} - {float(m)!r}D) / {float(s)!r}D AS _x{j + 1}" for j, (m, s) in enumerate(zip(means, sds))]]
+        scaled = design.selectExpr("_model", "_y", *xs)
+        used = {m: [0, *[names.index(t) + 1 for t in terms[m]]] for m in terms}
+        state, active = {}, []
+        for m, fit in fits.items():
+            if 0 < fit.events < fit.n:
+                b = np.zeros(size)
+                b[0] = math.log(fit.events / (fit.n - fit.events))
+                state[m] = (b, np.zeros(size), None)
+                active.append(m)
+            else:
+                fit.message = "fewer than two outcome levels"
+        xs = [f"_x{j}" for j in range(size)]
+        pairs = [(j, k) for j in range(size) for k in range(j, size) if any(j in u and k in u for u in used.values())]
+        sums = [f"sum(_r * _x{j}) AS g{j}" for j in range(size)] + [f"sum(_w * _x{j} * _x{k}) AS h{j}_{k}" for j, k in pairs] + ["sum(_ll) AS ll"]
+        schema = "_model string, " + ", ".join(f"_b{j} double" for j in range(size))
+        for it in range(1, max_iter + 1):
+            if not active:
+                break
+            coefs = df.sparkSession.createDataFrame([(m, *map(float, state[m][0])) for m in active], schema)
+            rows = scaled.join(F.broadcast(coefs), "_model").selectExpr("_model", "_y", *xs, f"{_linear_sql(xs, 'b')} AS _eta")
+            rows = rows.selectExpr("_model", "_y", *xs, "_eta", "1.0D / (1.0D + exp(-_eta)) AS _mu")
+            rows = rows.selectExpr("_model", *xs, "_y - _mu AS _r", "_mu * (1.0D - _mu) AS _w",
+                                   "_y * _eta - (greatest(_eta, 0.0D) + log1p(exp(-abs(_eta)))) AS _ll")
+            for row in rows.groupBy("_model").agg(*map(F.expr, sums)).collect():
+                m = row["_model"]
+                fit, at, (b, step, last) = fits[m], used[m], state[m]
+                fit.iterations, ll = it, row["ll"]
+                if last is not None and ll < last - 1e-9 * (abs(last) + 1.0):  # overshot: go back half the way
+                    state[m] = (b - step / 2, step / 2, last)
+                    continue
+                hess = np.array([[row[f"h{min(j, k)}_{max(j, k)}"] for k in at] for j in at], dtype=float)
+                if not np.all(np.isfinite(hess)) or np.linalg.cond(hess) > MAX_CONDITION:
+                    fit.status, fit.message = "error", "no unique finite estimate"
+                    active.remove(m)
+                    continue
+                step = np.zeros(size)
+                step[at] = np.linalg.solve(hess, [row[f"g{j}"] for j in at])
+                if last is not None and abs(ll - last) <= tol * (abs(ll) + 1.0) and np.max(np.abs(step)) < 1e-6:
+                    t = back[np.ix_(at, at)]
+                    fit.coef, fit.cov = t @ b[at], t @ np.linalg.inv(hess) @ t.T
+                    fit.status, fit.converged, fit.loglik = "fit", True, ll
+                    active.remove(m)
+                    continue
+                state[m] = (b + step, step, ll)
+        for m in active:
+            fits[m].status, fits[m].message = "error", "not converged"
+        return fits
+    finally:
+        design.unpersist()
+
+
 def term_rows(res: FitResult, z: float = P.Z_MODEL) -> list[tuple]:
     """(term, coef, ratio, ci_low, ci_high, p) per term of a fitted model; empty if not fitted."""
     if res.status != "fit" or res.coef is None:

@@ -53,11 +53,18 @@ def select_cohort(v03_df: DataFrame, variant: str = "final", period: str = P.STU
             "onset_group": F.col("LABOR_ONSET_GROUP"), "mode_group": F.col("DELIVERY_MODE_GROUP")})
     else:
         raise ValueError(f"unknown label variant {variant!r}")
-    casts = {}
-    for name in ANALYSIS_NUMBERS:
-        c = F.col(name).cast("double")
-        casts[name] = F.when(~F.isnan(c), c)
-    return out.withColumns(casts)
+    return analysis_numbers(out)
+
+
+def analysis_numbers(df: DataFrame) -> DataFrame:
+    """The analysis columns as doubles, NaN read as NULL."""
+    numbers = {name: F.col(name).cast("double") for name in ANALYSIS_NUMBERS}
+    return df.withColumns({name: F.when(~F.isnan(c), c) for name, c in numbers.items()})
+
+
+def write_reports(spark: SparkSession, folder: str, name: str, bundle: dict[str, DataFrame]) -> None:
+    """Write the reports that accompany the result of one query."""
+    StageStore(spark, folder).write_reports(name, bundle)
 
 
 def cohort(spark: SparkSession, folder: str, variant: str = "final", period: str = P.STUDY_PERIOD) -> DataFrame:
