@@ -317,3 +317,20 @@ def approx_missing_report(df: DataFrame, columns: Sequence[str] | None = None, r
 def approx_numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One pass over every numeric column: exact count, mean, min, max and sketch percentiles."""
     return numeric_summary(df, columns, exact=False, with_std=False)
+
+
+def missing_patterns(df: DataFrame, columns: Sequence[str], outcome: str, label: str, exposed: str) -> DataFrame:
+    """Rows per combination of missing columns, with the mean outcome and the share labelled ``exposed``.
+
+    ``pattern`` names the missing columns in the given order; it is empty for complete rows. NaN is missing.
+    """
+    types = dict(df.dtypes)
+    absent = {c: _c(c).isNull() | F.isnan(_c(c)) if types[c] in ("double", "float") else _c(c).isNull() for c in columns}
+    names = F.array_compact(F.array(*[F.when(test, F.lit(c)) for c, test in absent.items()]))
+    counts = df.groupBy(names.alias("_names")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(_c(outcome)).alias("cs_rate"),
+        F.avg(F.when(_c(label).isNotNull(), (_c(label) == exposed).cast("double"))).alias("induced_share"))
+    total = counts.agg(F.sum("rows").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        F.array_join("_names", "; ").alias("pattern"), F.size("_names").cast("long").alias("missing"), "rows",
+        (F.col("rows") / F.col("_total")).alias("share"), "cs_rate", "induced_share")

@@ -264,6 +264,32 @@ def exposure_by_period(df: DataFrame, calendar: DataFrame, period_col: str = "CO
     ).orderBy(F.col("_po").asc_nulls_last()).drop("_po")
 
 
+def period_text_counts(df: DataFrame, calendar: DataFrame, value_col: str = "pgadm",
+                       period_col: str = "COVID_POLICY_PERIOD_FINAL") -> DataFrame:
+    """Rows of every calendar period for each text that occurs in ``df`` at all, NULL included; zeros are kept."""
+    counts = df.groupBy(_c(period_col).alias("period"), _c(value_col).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    zeros = (counts.select("value").distinct().crossJoin(F.broadcast(calendar.select(F.col("period_name").alias("period"))))
+             .select("period", "value", F.lit(0).cast("long").alias("count")))
+    return zeros.unionByName(counts.filter(F.col("period").isNotNull())).groupBy("period", "value").agg(F.sum("count").alias("count"))
+
+
+def period_month_counts(df: DataFrame, time_col: str = "DELIVERY_DATE_FINAL",
+                        period_col: str = "COVID_POLICY_PERIOD_FINAL") -> DataFrame:
+    """Rows of every period in each month (yyyy-MM) that occurs in it."""
+    return df.filter(_c(period_col).isNotNull()).groupBy(
+        _c(period_col).alias("period"), F.date_format(_c(time_col), "yyyy-MM").alias("value")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def period_exposure_reports(df: DataFrame, calendar: DataFrame, period_col: str = "COVID_POLICY_PERIOD_FINAL") -> DataFrame:
+    """Both period reports stacked: ``admission_text`` and ``month``, with each count's share of its period."""
+    stacked = period_text_counts(df, calendar, period_col=period_col).select(F.lit("admission_text").alias("report"), "*").unionByName(
+        period_month_counts(df, period_col=period_col).select(F.lit("month").alias("report"), "*"))
+    sizes = df.groupBy(_c(period_col).alias("period")).agg(F.count(F.lit(1)).alias("_n"))
+    declared = calendar.select(F.col("period_name").alias("period")).join(sizes, "period", "left")
+    return stacked.join(F.broadcast(declared), "period").withColumn("period_n", F.coalesce("_n", F.lit(0)).cast("long")).select(
+        "report", "period", "value", "count", "period_n", safe_ratio(F.col("count"), F.col("period_n")).alias("share"))
+
+
 def outcome_rates_by_period(df: DataFrame, calendar: DataFrame, period_col: str = "COVID_POLICY_PERIOD_FINAL",
                             mode_col: str = "DELIVERY_MODE_GROUP_FINAL") -> DataFrame:
     """One wide row per declared period: n, cesarean count, mode rates over rows with a mode, VBAC count."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
-from cohortlens.operators import clean, quality
+from cohortlens.operators import clean, profile, quality
 from cohortlens.plans import common, stages
 from cohortlens.sources import tables
 
@@ -39,7 +39,10 @@ def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_pair_compare(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.column_pair_compare(common.records(spark, folder), "delivery_time")
+    """The two delivery times compared; also writes the first rows and the first that differ."""
+    records = common.records(spark, folder)
+    common.write_reports(spark, folder, "column_pair_compare", quality.column_pair_rows(records, "delivery_time"))
+    return quality.column_pair_compare(records, "delivery_time")
 
 
 def formula_hypotheses(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +54,12 @@ def decimal_precision_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extreme_case_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.extreme_case_profile(common.records(spark, folder))
+    """First stages longer than a day by mode and reason; also writes those records and their summary."""
+    records = common.records(spark, folder)
+    extreme = quality.extreme_rows(records)
+    common.write_reports(spark, folder, "extreme_case_profile", {
+        "extreme_rows": extreme, "extreme_summary": profile.numeric_distribution(extreme, ("stage1_mins",))})
+    return quality.extreme_case_profile(records)
 
 
 def digit_heaping(spark: SparkSession, folder: str) -> DataFrame:

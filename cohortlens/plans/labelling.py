@@ -82,11 +82,21 @@ def value_topic_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.label_distribution(labels.classify_base(common.records(spark, folder)))
+    """Base labels by admission text; also writes the counts of labels and of the rules behind them."""
+    df = labels.classify_base(common.records(spark, folder))
+    common.write_reports(spark, folder, "label_distribution", {
+        "label_counts": audits.label_counts(df, "LABOR_ONSET_GROUP"),
+        "rule_source_counts": audits.label_counts(df, "LABOR_ONSET_RULE_SOURCE")})
+    return audits.label_distribution(df)
 
 
 def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Base against final labels; also writes the records where they differ and those with an uncertain base label."""
     df = labels.classify_final(labels.classify_base(common.records(spark, folder)))
+    shown = ["row_id", "pgadm", "reason_of_induction", "LABOR_ONSET_GROUP", "LABOR_ONSET_GROUP_FINAL"]
+    common.write_reports(spark, folder, "classifier_comparison", {
+        "disagreeing_rows": audits.disagreeing_rows(df).select(*shown),
+        "uncertain_rows": df.filter(F.col("LABOR_ONSET_GROUP") == P.UNCERTAIN).select(*shown)})
     return audits.classifier_comparison(df)
 
 
@@ -146,6 +156,11 @@ def disagreeing_labels(spark: SparkSession, folder: str) -> DataFrame:
                                               "LABOR_ONSET_GROUP_FINAL")
 
 
+def calendar_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the period calendar and the records that they concern."""
+    return periods.calendar_link_audit(common.calendar(spark, folder), common.records(spark, folder))
+
+
 def scan_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The period calendar as typed, all text, with its row order as ``ordinal`` (0-based)."""
     return tables.load_calendar(spark, folder)

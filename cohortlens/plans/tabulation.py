@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
-from cohortlens.operators import tabulate
+from cohortlens.operators import history, profile, tabulate
 from cohortlens.plans import common
 
 
@@ -25,7 +25,12 @@ def summarize_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcome_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return tabulate.outcome_profile(common.cohort(spark, folder, "base"), "onset_group", "DELIVERY_MODE_GROUP")
+    """Mode rates per onset group; also writes the mode distribution overall and by group."""
+    cohort = common.cohort(spark, folder, "base")
+    common.write_reports(spark, folder, "outcome_profile", {
+        "outcome_overall": tabulate.overall_distribution(cohort, "DELIVERY_MODE_GROUP"),
+        "outcome_by_group": tabulate.crosstab_row_pct(cohort, "onset_group", "DELIVERY_MODE_GROUP")})
+    return tabulate.outcome_profile(cohort, "onset_group", "DELIVERY_MODE_GROUP")
 
 
 def threshold_outcome_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +58,30 @@ def rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exposure_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    return tabulate.exposure_by_period(common.v03(spark, folder), common.calendar(spark, folder))
+    """Onset labels per calendar period; also writes its admission texts and months as reports."""
+    v03, cal = common.v03(spark, folder), common.calendar(spark, folder)
+    common.write_reports(spark, folder, "exposure_by_period", {
+        "period_admission_text": tabulate.period_text_counts(v03, cal), "period_months": tabulate.period_month_counts(v03)})
+    return tabulate.exposure_by_period(v03, cal)
+
+
+def period_exposure_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission texts and months of every policy period, stacked."""
+    return tabulate.period_exposure_reports(common.v03(spark, folder), common.calendar(spark, folder))
+
+
+MODEL_VARIABLES = ("LABOR_ONSET_GROUP_FINAL", "CS_BINARY_FINAL", *P.COVARIATES)
+
+
+def missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which model variables are missing together in the study cohort."""
+    return profile.missing_patterns(common.cohort(spark, folder, "final"), MODEL_VARIABLES, "CS_BINARY_FINAL",
+                                    "LABOR_ONSET_GROUP_FINAL", P.INDUCED)
+
+
+def mother_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered mother's deliveries in time order."""
+    return history.mother_history(common.records(spark, folder))
 
 
 def outcome_rates_by_period(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from cohortlens import presets
@@ -69,6 +69,25 @@ def load_records(spark: SparkSession, folder: str) -> DataFrame:
     return nan_as_null(read_table(spark, folder, RECORDS))
 
 
+def load_text_export(spark: SparkSession, path: str, schema: StructType, tokens: Iterable[str] = presets.MISSING_TOKENS) -> DataFrame:
+    """The record export from comma-separated UTF-8 text, with the types of ``schema``.
+
+    Every file starts with a header line of the column names in the order of ``schema``; another header is an
+    error. Fields may be quoted, with quotes doubled and line breaks inside. Missing-value tokens, NaN, empty
+    text and fields that don't read as their column's type become NULL; other text stays as typed.
+    """
+    texts = StructType([StructField(f.name, StringType()) for f in schema])
+    reader = spark.read.schema(texts).options(
+        header=True, enforceSchema=False, multiLine=True, lineSep="\n", quote='"', escape='"', encoding="UTF-8",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST")
+    try:
+        rows = reader.csv(path)
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"text export not found at {path}") from exc
+    typed = [F.when(F.col(f"`{f.name}`") != "", F.col(f"`{f.name}`")).try_cast(f.dataType).alias(f.name) for f in schema]
+    return missing_tokens_as_null(rows.select(*typed), tokens)
+
+
 def load_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """The record export exactly as stored (NaN kept)."""
     return read_table(spark, folder, RECORDS)
