@@ -114,7 +114,7 @@ def cohort_overview_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_candidate_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Exclusion flags on the interim stage (fails if it is absent); writes the candidate stage and reports."""
+    """Exclusion flags on the interim stage, built first if it is absent; writes the candidate stage and reports."""
     store = StageStore(spark, folder)
     ensure_stage(store, "interim")
     candidate = build_stage(store, "candidate")
