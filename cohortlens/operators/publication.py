@@ -220,10 +220,10 @@ def baseline_imbalance(df: DataFrame, group_col: str, variables: Sequence[str],
     g = _c(group_col)
     sizes = df.agg(F.count(F.lit(1)).alias("cohort_n"), F.count_if(g == groups[0]).alias("spontaneous_n"),
                    F.count_if(g == groups[1]).alias("induced_n"),
-                   F.coalesce(F.max(F.greatest(*[_c(v).isNull().cast("int") for v in variables])), F.lit(0)).alias("_anym"))
+                   F.coalesce(F.max(F.exists(F.array(*[_c(v).isNull() for v in variables]), lambda absent: absent)), F.lit(False)).alias("any_missing"))
     tests = t_tests.select("variable", "p_value").unionByName(chi_tests.select("variable", "p_value"))
     sig = tests.agg(F.array_join(F.array_sort(F.collect_list(F.when(F.col("p_value") < alpha, F.col("variable")))), ", ")
                     .alias("significant"))
     return sizes.crossJoin(sig).select(F.col("cohort_n").cast("long"), F.col("spontaneous_n").cast("long"),
-                                       F.col("induced_n").cast("long"), (F.col("_anym") == 1).alias("any_missing"),
+                                       F.col("induced_n").cast("long"), "any_missing",
                                        F.coalesce("significant", F.lit("")).alias("significant"))

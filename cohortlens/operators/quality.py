@@ -46,6 +46,8 @@ def duplicate_headers(headers: DataFrame, sheet: str | None = None) -> DataFrame
 
 
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
+#: What tells the records of one chart apart.
+TRIAGE_COLUMNS = ("delivery_time", "delivery_time_1", "baby_no", "parto_no", "deliver_mode", "acc_no")
 
 
 def row_fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -104,26 +106,30 @@ def duplicate_ids(df: DataFrame, columns: Sequence[str] = P.ID_COLUMNS) -> DataF
             .filter("duplicate_count > 1").orderBy("column", F.col("duplicate_count").desc(), "value"))
 
 
-def duplicate_key_triage(df: DataFrame, key: str = P.KEY_COLUMN, row_id: str = P.ROW_ID) -> DataFrame:
+def duplicate_key_triage(df: DataFrame, key: str = P.KEY_COLUMN, row_id: str = P.ROW_ID, **skew) -> DataFrame:
     """Explain each repeated key: multiple birth, multiple admissions, exact duplicate or manual review.
 
-    Distinct counts wrap values in a struct so NULL counts as a value; "all rows identical" is tested
-    as min(row) <=> max(row), which needs no distinct aggregation.
+    Keys on one row are left out before the distinct counts, which work on copies of the rows. Those wrap
+    values in a struct so NULL counts as a value. "All rows identical" means that two independent 64-bit
+    fingerprints of the whole row agree, so only the identifying columns are shuffled.
     """
-    others = [c for c in df.columns if c not in (row_id,)]
-    row = F.struct(*[_c(c) for c in others])
-    grouped = df.groupBy(_c(key).alias(key)).agg(
+    others = [c for c in df.columns if c != row_id]
+    narrow = df.select(*{c: _c(c) for c in (key, row_id, *TRIAGE_COLUMNS)}.values(),
+                       row_fingerprint(df, others).alias("_fp"), row_fingerprint(df, others[::-1]).alias("_fp_reverse"))
+    repeated = df.groupBy(_c(key).alias(key)).agg(F.count(F.lit(1)).alias("_key_rows")).filter("_key_rows > 1")
+    members = attach_key_table(narrow, repeated, [key], "_key_rows", spread_by=row_id, how="inner", **skew)
+    grouped = members.groupBy(_c(key).alias(key)).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("delivery_time", "delivery_time_1")).alias("time_pairs"),
         F.count_distinct(F.struct("baby_no")).alias("babies"),
         F.count_distinct(F.struct("parto_no")).alias("deliveries"),
         F.count_distinct(F.struct("deliver_mode")).alias("modes"),
         F.count_distinct(F.struct("acc_no")).alias("accounts"),
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"),
-    ).filter("rows > 1")
+        *[f(c).alias(f"{f.__name__}{c}") for c in ("_fp", "_fp_reverse") for f in (F.min, F.max)])
+    identical = (F.col("min_fp") == F.col("max_fp")) & (F.col("min_fp_reverse") == F.col("max_fp_reverse"))
     reason = (F.when((F.col("deliveries") == 1) & (F.col("accounts") == 1) & (F.col("babies") > 1), F.lit("multiple_birth"))
               .when((F.col("deliveries") > 1) | (F.col("accounts") > 1) | (F.col("time_pairs") > 1), F.lit("multiple_admissions"))
-              .when(F.col("_lo").eqNullSafe(F.col("_hi")), F.lit("exact_duplicate"))
+              .when(identical, F.lit("exact_duplicate"))
               .otherwise(F.lit("manual_review")))
     return grouped.select(
         F.col(key).alias("chart"), F.col("rows").cast("long"), F.col("time_pairs").cast("long"),

@@ -12,22 +12,14 @@ from pyspark.sql import functions as F
 from cohortlens import presets as P
 from cohortlens.operators import audits, clean, inference, labels, periods, profile, quality, tabulate
 from cohortlens.plans import checks, common, models, profiling, stages
-from cohortlens.plans.pipeline import StageStore, build_stage, ensure_stage
+from cohortlens.plans.pipeline import StageStore, build_stage
 from cohortlens.session import cut_lineage
 from cohortlens.sources import tables
 
 
-def _upstream(store: StageStore, stage: str) -> None:
-    """Make sure every stage before ``stage`` is complete (building missing ones)."""
-    order = ("interim", "candidate", "v01", "v02", "v03")
-    idx = order.index(stage)
-    if idx > 0:
-        ensure_stage(store, order[idx - 1])
-
-
 def _stage_job(spark: SparkSession, folder: str, stage: str) -> tuple[StageStore, DataFrame]:
+    """Build one stage; raises FileNotFoundError if the stage before it is absent or unfinished."""
     store = StageStore(spark, folder)
-    _upstream(store, stage)
     return store, build_stage(store, stage)
 
 
@@ -114,10 +106,8 @@ def cohort_overview_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_candidate_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Exclusion flags on the interim stage, built first if it is absent; writes the candidate stage and reports."""
-    store = StageStore(spark, folder)
-    ensure_stage(store, "interim")
-    candidate = build_stage(store, "candidate")
+    """Exclusion flags on the interim stage, which must exist; writes the candidate stage and reports."""
+    store, candidate = _stage_job(spark, folder, "candidate")
     store.write_reports("candidate", {
         "exclusion_impact": clean.exclusion_impact(candidate),
         "variable_blueprint": variable_blueprint(candidate),
@@ -127,7 +117,10 @@ def build_candidate_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_v01_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Base labels, base mode group, event time and linked period; writes v01, calendar status and label reports."""
+    """Base labels, base mode group, event time and linked period on the candidate stage, which must exist.
+
+    Writes v01, the calendar status and the label reports.
+    """
     store, v01 = _stage_job(spark, folder, "v01")
     cal = tables.load_calendar(spark, folder)
     status = periods.calendar_status(cal, v01, "COVID_POLICY_PERIOD")
@@ -144,7 +137,7 @@ def build_v01_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_onset_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Sensitivity labels and review flag on v01; writes v02 with its validation reports."""
+    """Sensitivity labels and review flag on v01, which must exist; writes v02 with its validation reports."""
     store, v02 = _stage_job(spark, folder, "v02")
     compared = labels.classify_final(v02.drop("FLAG_LABOR_ONSET_REQUIRES_REVIEW"))
     sample = audits.review_sample(v02)
@@ -164,7 +157,10 @@ def validate_onset_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_v03_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Final labels, outcomes, cleaned stage 2, period and lineage; writes v03, lineage summary and scorecard."""
+    """Final labels, outcomes, cleaned stage 2, period and lineage on v02, which must exist.
+
+    Writes v03, the lineage summary and the scorecard.
+    """
     store, v03 = _stage_job(spark, folder, "v03")
     cal = tables.load_calendar(spark, folder)
     lineage = [c for c in v03.columns if c.endswith("_LINEAGE")]

@@ -67,9 +67,9 @@ def lineage_summary(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy("lineage_column", F.col("count").desc(), "lineage"))
 
 
-def cohort_select(spark: SparkSession, folder: str) -> DataFrame:
-    """The study cohort on final labels, with coerced analysis columns."""
-    return common.cohort(spark, folder, "final").select(
+def cohort_select(spark: SparkSession, folder: str, period: str = P.STUDY_PERIOD, variant: str = "final") -> DataFrame:
+    """The cohort of one period on ``final`` or ``base`` labels, with coerced analysis columns."""
+    return common.cohort(spark, folder, variant, period).select(
         "row_id", "onset_group", "mode_group", "age", "bmi", "GESTAT_WEEKS_DECIMAL", "birth_weight")
 
 
@@ -111,8 +111,9 @@ def temporal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return periods.temporal_coverage(common.records(spark, folder))
 
 
-def monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.monthly_counts(common.records(spark, folder), "delivery_time", keep_missing=True)
+def monthly_counts(spark: SparkSession, folder: str, keep_missing: bool = True) -> DataFrame:
+    """Births per month; ``keep_missing`` adds a row for records without a time."""
+    return periods.monthly_counts(common.records(spark, folder), "delivery_time", keep_missing=keep_missing)
 
 
 def yearly_counts(spark: SparkSession, folder: str) -> DataFrame:

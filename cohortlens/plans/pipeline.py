@@ -25,24 +25,24 @@ STAGE_ORDER = ("interim", "candidate", "v01", "v02", "v03")
 STAGE_RULES_VERSION = "1"
 
 
-def _file_signature(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        raise FileNotFoundError(f"input {path} not found")
-    parts = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return ";".join(sorted(parts))
+def _file_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Number and hash of the files under ``paths``: their names, sizes and times, but not their contents.
+
+    Spark lists and hashes them, so the driver holds one row however many files there are.
+    """
+    for path in paths:
+        if not snapshots.path_exists(spark, path):
+            raise FileNotFoundError(f"input {path} not found")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("sum")).first()
+    return f"{row['n']}:{row['sum']}"
 
 
 def input_fingerprint(spark: SparkSession, folder: str, names=(tables.RECORDS, tables.CALENDAR)) -> str:
     rules = sorted((k, repr(v)) for k, v in vars(presets).items() if k.isupper())
     sig = [f"cohortlens={__version__}", f"rules={STAGE_RULES_VERSION}", repr(rules)]
-    sig += [_file_signature(spark, tables.table_path(folder, n)) for n in names]
+    sig.append(_file_signature(spark, [tables.table_path(folder, n) for n in names]))
     return hashlib.sha1("\n".join(sig).encode()).hexdigest()[:16]
 
 

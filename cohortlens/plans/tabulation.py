@@ -96,8 +96,9 @@ def period_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return tabulate.period_scorecard(common.v03(spark, folder), common.calendar(spark, folder))
 
 
-def box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return tabulate.box_stats(common.cohort(spark, folder, "base"), "onset_group", "birth_weight")
+def box_stats(spark: SparkSession, folder: str, variable: str = "birth_weight") -> DataFrame:
+    """Box plot numbers of one variable per onset group."""
+    return tabulate.box_stats(common.cohort(spark, folder, "base"), "onset_group", variable)
 
 
 def share_matrix(spark: SparkSession, folder: str) -> DataFrame:

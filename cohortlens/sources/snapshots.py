@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,7 +21,7 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def snapshot_complete(spark: SparkSession, path: str) -> bool:
-    return _fs_exists(spark, os.path.join(path, SUCCESS_MARKER))
+    return path_exists(spark, os.path.join(path, SUCCESS_MARKER))
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

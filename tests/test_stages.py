@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.plans import common, pipeline, stages
+from cohortlens.plans import common, jobs, pipeline, stages
+from cohortlens.session import OUTPUT_ROOT_KEY
 from cohortlens.sources import tables
 from cohortlens.streaming import records as streaming
 
@@ -55,6 +56,26 @@ def test_missing_upstream_stage_fails(spark, sf001, tmp_path):
         tables.read_table(spark, str(tmp_path), "birth_records")
 
 
+@pytest.mark.parametrize("job", [jobs.build_candidate_stage, jobs.build_v01_stage, jobs.validate_onset_labels, jobs.build_v03_stage])
+def test_stage_job_needs_the_stage_before_it(spark, sf001, tmp_path, job):
+    before = spark.conf.get(OUTPUT_ROOT_KEY)
+    spark.conf.set(OUTPUT_ROOT_KEY, str(tmp_path))
+    try:
+        with pytest.raises(FileNotFoundError):
+            job(spark, sf001)
+    finally:
+        spark.conf.set(OUTPUT_ROOT_KEY, before)
+
+
+def test_input_fingerprint_follows_the_files(spark, tmp_path):
+    for name in (tables.RECORDS, tables.CALENDAR):
+        spark.range(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    first = pipeline.input_fingerprint(spark, str(tmp_path))
+    assert pipeline.input_fingerprint(spark, str(tmp_path)) == first
+    spark.range(1).write.mode("append").parquet(str(tmp_path / f"{tables.RECORDS}.parquet"))
+    assert pipeline.input_fingerprint(spark, str(tmp_path)) != first
+
+
 def test_record_stream_equals_batch_and_survives_restart(spark, sf001, tmp_path):
     root = str(tmp_path / "stream")
     batch = streaming.flag_and_label(tables.load_records(spark, sf001), tables.load_calendar(spark, sf001))
