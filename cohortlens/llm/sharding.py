@@ -47,11 +47,12 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", rows_per_pa
     """
     names = [c for c in docs.columns if c not in ("shard", "slot", "grown_shard")]
     parts = max(1, docs.count() // (shards * rows_per_part))
-    rows = docs.select(F.struct(*[f"`{c}`" for c in names]).alias("row"), F.col(key).alias("key")).withColumns({
-        "shard": shard_column("key", shards), "part": F.pmod(F.xxhash64(F.lit("slot"), "key"), F.lit(parts)).cast("int")})
+    part = F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(parts)).cast("int")
+    rows = docs.select(F.struct(*[f"`{c}`" for c in names]).alias("row"), F.col(key).alias("key"), part.alias("part"),
+                       shard_column(key, shards).alias("shard"), shard_column(key, shards + 1).alias("grown_shard"))
     sizes = rows.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key")) - 1
     return rows.withColumn("place", place).join(starts, ["shard", "part"]).select(
-        "row.*", "shard", (F.col("start") + F.col("place")).alias("slot"), shard_column("key", shards + 1).alias("grown_shard"))
+        "row.*", "shard", (F.col("start") + F.col("place")).alias("slot"), "grown_shard")
