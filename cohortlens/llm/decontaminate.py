@@ -101,8 +101,12 @@ class PassageIndex:
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[(self.grams >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
 
-    def search(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(item, edits, start, end) of the best occurrence of every passage in each region of ``text``."""
+    def search(self, text: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(item, edits, start, end) of the best occurrence of every passage in each region of ``text``.
+
+        ``text`` holds documents end to end, each followed by a separator; document k begins at ``bounds[k]``, and
+        the last bound is the end of ``text``. An occurrence lies within one document.
+        """
         if not self.items or len(text) < self.gram_chars:
             return []
         grams = gram_hashes(text, self.gram_chars)
@@ -123,9 +127,14 @@ class PassageIndex:
             known = found.setdefault(which, [])
             if known and known[-1][2] >= start - 1 and known[-1][1] == 0 and known[-1][2] <= left + 4 * budget + 2:
                 continue  # the band before has this occurrence, without an edit
-            best = edits_within(passage, text[start:left + 5 * budget + 2 + len(passage)], budget)
-            if best and not any(a < start + best[2] and start + best[1] < b for _, _, a, b in known):
-                known.append((which, best[0], start + best[1], start + best[2]))
+            stop = left + 5 * budget + 2 + len(passage)
+            for doc in range(int(np.searchsorted(bounds, start, "right")) - 1, int(np.searchsorted(bounds[:-1], stop))):
+                low, high = max(start, int(bounds[doc])), min(stop, int(bounds[doc + 1]) - 1)
+                if high - low < len(passage) - budget:
+                    continue
+                best = edits_within(passage, text[low:high], budget)
+                if best and not any(a < low + best[2] and low + best[1] < b for _, _, a, b in known):
+                    known.append((which, best[0], low + best[1], low + best[2]))
         return [x for rows in found.values() for x in rows]
 
 
@@ -134,12 +143,12 @@ def matches_in(index: PassageIndex, column: pa.Array) -> Iterator[tuple[int, int
     for first, texts in text_groups(column):
         codes = [codes_of(t) for t in texts]
         plain, at = zip(*(plain_codes(c) for c in codes))
-        # Between texts lies a code that no passage has, so nothing is found across them.
+        # Between texts lies a code that no passage has, so they share no q-gram.
         joined = np.concatenate([np.concatenate((p, np.full(1, 0xFFFFFFF0, p.dtype))) for p in plain])
         bounds = np.cumsum([0, *(len(p) + 1 for p in plain)])
-        for item, edits, start, end in index.search(joined):
+        for item, edits, start, end in index.search(joined, bounds):
             doc = int(np.searchsorted(bounds, start, "right")) - 1
-            start, end = start - bounds[doc], min(end, bounds[doc + 1] - 1) - bounds[doc]
+            start, end = start - bounds[doc], end - bounds[doc]
             yield first + doc, index.items[item][0], int(at[doc][start]), int(at[doc][end - 1]) + 1, edits
 
 

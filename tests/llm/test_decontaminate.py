@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cohortlens.llm import decontaminate as d
 
@@ -74,3 +75,20 @@ def test_repeated_passage_and_empty_tables(spark):
     rows = d.benchmark_matches(docs, items).collect()
     assert sorted((r.start_char, r.edits) for r in rows) == [(0, 0), (len(passage) + 162, 0)]
     assert d.benchmark_matches(docs, items.limit(0)).count() == 0 and d.benchmark_matches(docs.limit(0), items).count() == 0
+
+
+def test_edited_passages_at_the_bounds_of_documents(spark):
+    passage = "eighteen two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen"
+    clean, tail = "a clean text about the weather of the week", " and then some words of its own"
+    index = d.PassageIndex([(5, passage)])
+    budget = int(index.budgets[0])
+    assert budget >= 3
+    for cut in range(budget + 1):
+        found = list(d.matches_in(index, pa.array([clean, passage[cut:] + tail, clean, tail + " " + passage[:len(passage) - cut], clean])))
+        assert [(row, edits) for row, _, _, _, edits in found] == [(1, cut), (3, cut)]
+        assert found[0][2:4] == (0, len(passage) - cut)
+    # Halves in neighbouring documents are no occurrence.
+    assert not list(d.matches_in(index, pa.array([tail + " " + passage[:50], passage[51:] + tail])))
+    docs = spark.createDataFrame([(1, clean), (2, passage[2:] + tail)], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    assert [r.doc_id for r in d.drop_contaminated(docs, items).collect()] == [1]
