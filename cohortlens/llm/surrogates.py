@@ -21,7 +21,7 @@ _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 #: What each kind looks like. Where two could match, the first does.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<![0-9A-Za-z])(?=[A-Za-z_-]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,})(?![0-9A-Za-z])",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
@@ -30,8 +30,8 @@ PATTERNS = {
     "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? {_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: What every text with personal data has: an @, a digit or a title. It is found much faster than the patterns.
-_HINT = rf"[@\d]|(?=[{''.join(sorted({t[0] for ts in TITLES.values() for t in ts.split('|')}))}])(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? \p{{Lu}}"
+#: What every text with personal data has: an @, a digit, the start of a secret or a title. It is found much faster than the patterns.
+_HINT = rf"[@\d]|AKIA|gh[opsu]_|sk-|[a-f]{{32}}|[A-F]{{32}}|(?=[{''.join(sorted({t[0] for ts in TITLES.values() for t in ts.split('|')}))}])(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? \p{{Lu}}"
 #: Given names by script and gender, and syllables that surnames are built from.
 GIVEN = {"latin": {"m": "Adam Bruno David Emil Felix Hugo Leo Martin Oscar Simon", "f": "Alma Clara Diana Elena Irene Julia Laura Maria Nora Sara",
                    "n": "Alex Andrea Chris Jamie Kim Robin Sam Sascha Toni Noa"},
