@@ -17,7 +17,14 @@ from cohortlens.llm.components import store
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Titles before a name and the gender that they tell.
 TITLES = {"m": "Mr|Herr|Monsieur|Señor|Sr|Signor|господин|г-н", "f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|г-жа", "n": "Dr|Prof|Mx"}
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_TITLE = rf"(?:{'|'.join(t for ts in TITLES.values() for t in ts.split('|'))})(?!\p{{L}})"
+#: One or more titles, with what a degree adds to them.
+_TITLES = rf"{_TITLE}(?:\.?-Ing)?\.?(?: (?:med|dent|vet|phil|jur|rer|nat|pol|oec|theol|habil|h|c)\.)*"
+_TITLES = rf"{_TITLES}(?: {_TITLES})*"
+#: An initial, or a capitalised word with all its letters, also behind hyphens and apostrophes, but without an English 's and the like.
+_WORD = (rf"(?!{_TITLE}|(?:Jr|II|III|IV|PhD|MD|Esq)(?!\p{{L}}))\p{{Lu}}(?:\.(?:-\p{{Lu}}\.)*|[\p{{L}}\p{{M}}]*+"
+         r"(?:(?:-|['’](?!(?:[sSdD]|ll|re|ve)(?!\p{L})))[\p{L}\p{M}]++)*+)")
+_NAME = rf"(?:(?:von|van|de|del|di|da|dos|du)(?: (?:der|den|dem|de|het|la|las|los))? )?{_WORD}"
 #: What each kind looks like. Where two could match, the first does.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -27,11 +34,11 @@ PATTERNS = {
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\p{{L}}){_TITLES} {_NAME}(?: {_NAME})*",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What every text with personal data has: an @, a digit, the start of a secret or a title. It is found much faster than the patterns.
-_HINT = rf"[@\d]|AKIA|gh[opsu]_|sk-|[a-f]{{32}}|[A-F]{{32}}|(?=[{''.join(sorted({t[0] for ts in TITLES.values() for t in ts.split('|')}))}])(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? \p{{Lu}}"
+_HINT = rf"[@\d]|AKIA|gh[opsu]_|sk-|[a-f]{{32}}|[A-F]{{32}}|(?=[{''.join(sorted({t[0] for ts in TITLES.values() for t in ts.split('|')}))}])(?<!\p{{L}}){_TITLE}"
 #: Given names by script and gender, and syllables that surnames are built from.
 GIVEN = {"latin": {"m": "Adam Bruno David Emil Felix Hugo Leo Martin Oscar Simon", "f": "Alma Clara Diana Elena Irene Julia Laura Maria Nora Sara",
                    "n": "Alex Andrea Chris Jamie Kim Robin Sam Sascha Toni Noa"},
@@ -60,7 +67,7 @@ def canonical(kind: Column, value: Column) -> Column:
     """What all ways to write an entity have in common: digits of numbers, the lower-cased email, the surname."""
     return (F.when(kind.isin("card", "ssn", "phone"), F.regexp_replace(value, r"\D", ""))
             .when(kind == "iban", F.replace(value, F.lit(" "), F.lit(""))).when(kind == "email", F.lower(value))
-            .when(kind == "name", F.element_at(F.split(value, " "), -1)).otherwise(value))
+            .when(kind == "name", F.initcap(F.translate(F.element_at(F.split(value, " "), -1), "’", "'"))).otherwise(value))
 
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
@@ -96,12 +103,19 @@ def written_like(kind: Column, value: Column, entity: Column) -> Column:
     filled = F.aggregate(signs, F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), lambda done, c: F.when(
         c.rlike("[0-9A-Z]"), F.struct(F.concat(done["out"], F.substring(entity, done["at"], F.lit(1))).alias("out"), (done["at"] + 1).alias("at"))).otherwise(
         F.struct(F.concat(done["out"], c).alias("out"), done["at"].alias("at"))))["out"]
-    words = F.split(value, " ")
-    gender = F.when(value.rlike(f"^(?:{TITLES['f']})\\b"), "f").when(value.rlike(f"^(?:{TITLES['m']})\\b"), "m").otherwise("n")
-    chance = F.shiftrightunsigned(F.xxhash64(words[1], entity), 1)
-    given = _by_script(value, lambda s: F.when(gender == "f", _pick(GIVEN[s]["f"], chance)).when(
-        gender == "m", _pick(GIVEN[s]["m"], chance)).otherwise(_pick(GIVEN[s]["n"], chance)))
-    name = F.when(F.size(words) > 2, F.concat_ws(" ", words[0], given, entity)).otherwise(F.concat_ws(" ", words[0], entity))
+    titles = F.regexp_extract(value, rf"^{_TITLES} ", 0)
+    words = F.split(F.substring(value, F.length(titles) + 1, F.length(value)), " ")
+    gender = F.when(titles.rlike(rf"(?<!\p{{L}})(?:{TITLES['f']})(?!\p{{L}})"), "f").when(
+        titles.rlike(rf"(?<!\p{{L}})(?:{TITLES['m']})(?!\p{{L}})"), "m").otherwise("n")
+
+    def given(word: Column) -> Column:
+        chance = F.shiftrightunsigned(F.xxhash64(word, entity), 1)
+        new = _by_script(value, lambda s: F.when(gender == "f", _pick(GIVEN[s]["f"], chance)).when(
+            gender == "m", _pick(GIVEN[s]["m"], chance)).otherwise(_pick(GIVEN[s]["n"], chance)))
+        return F.when(word.rlike(r"^\p{Ll}"), word).when(word.endswith("."), F.concat(F.substring(new, 1, 1), F.lit("."))).otherwise(new)
+
+    before = F.transform(F.slice(words, 1, F.size(words) - 1), given)
+    name = F.concat(titles, F.array_join(F.concat(before, F.array(entity)), " "))
     return F.when(kind.isin("card", "ssn", "phone", "iban"), filled).when(kind == "name", name).otherwise(entity)
 
 
