@@ -106,6 +106,15 @@ class LanguageModel:
         return [(self.languages[b], float(min(1.0, s[b]))) if n else (UNDETERMINED, 0.0)
                 for n, b, s in zip(counts, best, shares)]
 
+    def sureness(self, texts: list[str]) -> np.ndarray:
+        """Mean probability of each word's likeliest language, for each text; 0 for a text without a letter.
+
+        A model that knows no language doubts no word.
+        """
+        doc, found = self.word_languages(texts) if self.languages else (words_of(texts).doc, np.empty((0, 0)))
+        sure = np.bincount(doc, found.max(axis=1) if self.languages else None, len(texts))
+        return sure / np.maximum(np.bincount(doc, minlength=len(texts)), 1)
+
 
 def fit(rows: Iterable[tuple[str, str]], rounds: int = 25, seed: int = 7, penalty: float = 1e-6) -> LanguageModel:
     """Learn from (text, language) pairs; without any, every text will be undetermined."""
@@ -170,15 +179,18 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", carr
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is undetermined or fills less than ``least_score`` of the text."""
+    """``docs`` without the texts that have no letter or whose words are, on average, in no language with ``least_score``.
+
+    Texts in several languages stay if each word's is clear. A model that knows no language drops only texts without a letter.
+    """
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for _, texts in text_groups(batch.column(at)):
-                found = model.predict(texts) if model.languages else [(UNDETERMINED, 0.0)] * len(texts)
-                kept += [lang != UNDETERMINED and score >= least_score for lang, score in found]
+                sure = model.sureness(texts)
+                kept += ((sure > 0) & (sure >= least_score)).tolist()
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

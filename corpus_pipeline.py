@@ -19,7 +19,7 @@ SHARDS = 8
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a determined language."""
+    """Drop documents whose words are in no known language, or without a letter if no language is known."""
     return language.drop_unidentified(docs, language.learn(docs))
 
 

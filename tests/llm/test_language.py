@@ -44,3 +44,12 @@ def test_odd_rows_and_extra_columns(spark, sample):
     assert language.identify(empty, language.learn(empty), carried=["doc_id"]).count() == 0
     unknown = language.identify(docs, language.learn(empty), carried=["doc_id"]).collect()
     assert {r.lang_pred for r in unknown} == {"und"}
+
+
+def test_mixed_and_unlabelled_texts_are_kept(spark, sample):
+    mixed = " ".join(" ".join(next(t for t, lang in sample if lang == x).split()[:20]) for x in ("xa", "xb", "xc"))
+    docs = spark.createDataFrame([(1, mixed, None), (2, "42", None), (3, None, None), (4, sample[0][0], None)], "doc_id long, text string, lang string")
+    model = language.fit(sample, rounds=15)
+    assert model.predict([mixed])[0][1] < 0.5
+    for known in (model, language.learn(docs)):
+        assert sorted(r.doc_id for r in language.drop_unidentified(docs, known).collect()) == [1, 4]
