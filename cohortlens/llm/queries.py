@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, language, mixing, pages, quality, sharding, simhash, surrogates, tokens
+from cohortlens.llm import (decontaminate, divergence, language, mixing, pages, quality, sharding, simhash, surrogates, tokens,
+                            toxicity)
 from cohortlens.session import checkpoint_dir
 from cohortlens.sources.tables import read_table
 
@@ -80,3 +81,19 @@ def documents_with_surrogates(spark: SparkSession, folder: str, key: str | None
     """
     key = key or spark.conf.get("spark.cohortlens.surrogateKey", "cohortlens")
     return surrogates.replace_personal_data(read_table(spark, folder, DOCUMENTS), key)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each of them prefers."""
+    return divergence.audit_sources(read_table(spark, folder, DOCUMENTS))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; a fifth of the ids is held out from learning."""
+    def held_out(table: DataFrame) -> DataFrame:
+        return table.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+
+    docs = held_out(read_table(spark, folder, DOCUMENTS))
+    labels = held_out(read_table(spark, folder, "labels")).filter("NOT held_out")
+    model = toxicity.learn(docs, labels, toxicity.learn_characters(docs))
+    return toxicity.score_texts(docs, model, carried=["doc_id", "held_out"])
