@@ -1,7 +1,7 @@
 """Event times, calendar periods and time coverage.
 
-Linking records to the period calendar never shuffles them: the calendar becomes a table of days, each with
-the period that wins it, and every record looks its day up.
+Linking records to the period calendar never shuffles them: the calendar's overlapping periods are cut into
+disjoint segments, two for each period at most, and every record looks up the one that holds it.
 """
 
 from __future__ import annotations
@@ -70,22 +70,37 @@ def parse_calendar(calendar: DataFrame) -> DataFrame:
     ).withColumn("usable", F.col("start").isNotNull() & F.col("end").isNotNull())
 
 
-def period_days(calendar: DataFrame) -> DataFrame:
-    """Every day of every usable period that doesn't end before it starts, one row per period and day."""
-    usable = parse_calendar(calendar).filter(F.col("usable") & (F.col("start") <= F.col("end")))
-    return usable.select("ordinal", "period_name", "start", "end", F.explode(F.sequence("start", "end")).alias("day"))
+def valid_periods(calendar: DataFrame) -> DataFrame:
+    """The usable calendar rows that don't end before they start."""
+    return parse_calendar(calendar).filter(F.col("usable") & (F.col("start") <= F.col("end"))).drop("usable")
 
 
-def winning_periods(calendar: DataFrame) -> DataFrame:
-    """Per day, the last calendar row that holds its midnight (``at_midnight``) and its later times (``later``).
+def cut_spans(spans: DataFrame, value: Column) -> DataFrame:
+    """Overlapping spans cut at each other's bounds: ``low``, ``until`` (not included) and ``value`` of the last one there.
 
-    Bounds are midnights, so a period's last day belongs to it at 00:00 only. There is one row a day at most,
-    however many periods overlap.
+    ``spans`` has ordinal, low and until. Parts that no span covers come too, with NULL. There are two rows for each
+    span at most. Only for side tables such as a calendar, as every span meets every part.
     """
-    period = F.struct("period_name", "start", "end")
-    return period_days(calendar).groupBy("day").agg(
-        F.max_by(period, "ordinal").alias("at_midnight"),
-        F.max_by(period, F.when(F.col("day") < F.col("end"), F.col("ordinal"))).alias("later"))
+    bounds = spans.select(F.explode(F.array("low", "until")).alias("low")).distinct().withColumn(
+        "until", F.lead("low").over(Window.orderBy("low"))).filter(F.col("until").isNotNull())
+    over = spans.select("ordinal", F.col("low").alias("_low"), F.col("until").alias("_until"), value.alias("_value"))
+    return bounds.join(F.broadcast(over), (F.col("_low") <= F.col("low")) & (F.col("low") < F.col("_until")), "left").groupBy(
+        "low", "until").agg(F.max_by("_value", "ordinal").alias("value"))
+
+
+def _half_days(t: Column) -> Column:
+    """Midnights as even numbers and the times up to the next midnight as the odd number between."""
+    day = F.to_date(t)
+    return 2 * F.unix_date(day) + (t != day.cast("timestamp_ntz")).cast("int")
+
+
+def period_segments(calendar: DataFrame) -> DataFrame:
+    """Disjoint stretches of time, in half days, each with the last calendar row that holds it.
+
+    Bounds are midnights, so a period's last day belongs to it at 00:00 only.
+    """
+    spans = valid_periods(calendar).withColumns({"low": 2 * F.unix_date("start"), "until": 2 * F.unix_date("end") + 1})
+    return cut_spans(spans, F.struct("period_name", "start", "end")).filter(F.col("value").isNotNull())
 
 
 def _lineage(match: Column) -> Column:
@@ -97,20 +112,17 @@ def _lineage(match: Column) -> Column:
 def link_periods(df: DataFrame, calendar: DataFrame, time_col: str, out_col: str, lineage_col: str | None = None) -> DataFrame:
     """Left point-in-interval link: start 00:00 <= time <= end 00:00; the last calendar row wins.
 
-    Row count never changes. A NULL time or no match gives NULL. The records, which may be a stream, stay in
-    place: they look their day up in a broadcast table that has one row a calendar day at most, four million
-    for all years of four digits.
+    Row count never changes, as segments are disjoint. A NULL time or no match gives NULL. The records, which may be
+    a stream, stay in place: the broadcast segments number twice the calendar's rows at most, however long the periods.
     """
-    t = _c(time_col)
     keep = [_c(c) for c in df.columns if c not in (out_col, lineage_col)]
-    days = F.broadcast(winning_periods(calendar).withColumnRenamed("day", "_day"))
-    linked = df.join(days, F.to_date(t) == F.col("_day"), "left")
-    match = F.when(t == F.col("_day").cast("timestamp_ntz"), F.col("at_midnight")).otherwise(F.col("later"))
-    out = linked.select(*keep, match.alias("_match"))
-    extra = [F.col("_match.period_name").alias(out_col)]
+    segments = F.broadcast(period_segments(calendar).select(*[F.col(c).alias(f"_{c}") for c in ("low", "until", "value")]))
+    placed = df.withColumn("_at", _half_days(_c(time_col)))
+    linked = placed.join(segments, (F.col("_low") <= F.col("_at")) & (F.col("_at") < F.col("_until")), "left")
+    extra = [F.col("_value.period_name").alias(out_col)]
     if lineage_col:
-        extra.append(_lineage(F.col("_match")).alias(lineage_col))
-    return out.select(*keep, *extra)
+        extra.append(_lineage(F.col("_value")).alias(lineage_col))
+    return linked.select(*keep, *extra)
 
 
 def calendar_link_audit(calendar: DataFrame, df: DataFrame, time_col: str = "delivery_time") -> DataFrame:
@@ -123,10 +135,11 @@ def calendar_link_audit(calendar: DataFrame, df: DataFrame, time_col: str = "del
     t = _c(time_col)
     times = df.filter(t.isNotNull()).groupBy(
         F.to_date(t).alias("day"), (t == F.to_date(t).cast("timestamp_ntz")).alias("midnight")).agg(F.count(F.lit(1)).alias("n"))
-    days = period_days(calendar)
+    spans = valid_periods(calendar)
     within = F.col("midnight") | (F.col("day") < F.col("end"))
     same_time = Window.partitionBy("day", "midnight")
-    hits = (times.join(days, "day").withColumn("_within", within)
+    hits = (times.join(F.broadcast(spans), (F.col("start") <= F.col("day")) & (F.col("day") <= F.col("end")))
+            .withColumn("_within", within)
             .withColumn("_taker", F.max(F.when(F.col("_within"), F.col("ordinal"))).over(same_time))
             .withColumn("_day_taker", F.max("ordinal").over(same_time)))
     counts = hits.groupBy("ordinal").agg(*[
@@ -134,8 +147,9 @@ def calendar_link_audit(calendar: DataFrame, df: DataFrame, time_col: str = "del
             ("assigned", F.col("_within") & (F.col("ordinal") == F.col("_taker"))),
             ("overruled", F.col("_within") & (F.col("ordinal") < F.col("_taker"))),
             ("assigned_whole_day", F.col("ordinal") == F.col("_day_taker")))])
-    others = days.select("day", F.struct("ordinal", "period_name").alias("_other"))
-    overlaps = (days.select("day", "ordinal").join(others, "day").filter(F.col("ordinal") != F.col("_other.ordinal"))
+    others = spans.select(F.struct("ordinal", "period_name").alias("_other"), F.col("start").alias("_start"), F.col("end").alias("_end"))
+    overlaps = (spans.join(F.broadcast(others), (F.col("ordinal") != F.col("_other.ordinal")) & (F.col("_start") <= F.col("end"))
+                           & (F.col("start") <= F.col("_end")))
                 .groupBy("ordinal").agg(F.sort_array(F.collect_set("_other")).alias("_others")))
     total = times.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_times")).crossJoin(
         counts.agg(F.coalesce(F.sum("assigned"), F.lit(0)).alias("_linked")))
@@ -149,6 +163,30 @@ def calendar_link_audit(calendar: DataFrame, df: DataFrame, time_col: str = "del
                 (F.col("_times") - F.col("_linked")).cast("long").alias("unlinked")).orderBy("ordinal"))
 
 
+def calendar_timeline(calendar: DataFrame, df: DataFrame, time_col: str = "delivery_time",
+                      first: dt.date = dt.date(1, 1, 1), last: dt.date = dt.date(9999, 12, 31)) -> DataFrame:
+    """All days from ``first`` to ``last`` as successive runs of one governing period or none, with their births.
+
+    A period governs each of its days, the last one included; of several the last calendar row does. ``births`` are
+    the records whose time falls on the run's days. Records are counted by day first, so only those counts meet the runs.
+    """
+    whole = df.sparkSession.createDataFrame([(-1, None, first, last)], "ordinal long, period_name string, start date, end date")
+    spans = valid_periods(calendar).unionByName(whole).select(
+        "ordinal", F.greatest("start", F.lit(first.isoformat()).cast("date")).alias("start"), F.least("end", F.lit(last.isoformat()).cast("date")).alias("end"), "period_name").filter(
+        F.col("start") <= F.col("end")).withColumns({"low": F.unix_date("start"), "until": F.unix_date("end") + 1})
+    parts = cut_spans(spans, F.struct("ordinal", "period_name"))
+    in_time = Window.orderBy("low")
+    begins = ~F.col("value.ordinal").eqNullSafe(F.lag("value.ordinal").over(in_time))
+    runs = (parts.withColumn("_run", F.sum(F.coalesce(begins, F.lit(True)).cast("int")).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("_run").agg(F.first("value.period_name").alias("period_name"), F.min("low").alias("_low"), F.max("until").alias("_until")))
+    days = df.filter(_c(time_col).isNotNull()).groupBy(F.unix_date(F.to_date(_c(time_col))).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    births = days.join(F.broadcast(runs), (F.col("_low") <= F.col("_day")) & (F.col("_day") < F.col("_until"))).groupBy("_run").agg(
+        F.sum("_n").alias("births"))
+    return runs.join(births, "_run", "left").select(
+        (F.col("_run") - 1).cast("long").alias("ordinal"), "period_name", F.date_from_unix_date("_low").alias("first_day"),
+        F.date_from_unix_date(F.col("_until") - 1).alias("last_day"), F.coalesce("births", F.lit(0)).cast("long").alias("births")).orderBy("ordinal")
+
+
 def calendar_status(calendar: DataFrame, linked: DataFrame, period_col: str) -> DataFrame:
     """Per calendar row: parsed bounds, usability and how many records were linked to it."""
     assigned = linked.groupBy(_c(period_col).alias("period_name")).agg(F.count(F.lit(1)).alias("assigned"))

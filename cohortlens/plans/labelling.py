@@ -162,6 +162,11 @@ def calendar_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     return periods.calendar_link_audit(common.calendar(spark, folder), common.records(spark, folder))
 
 
+def calendar_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive spans of days that one period governs through their whole last day, with the births of each."""
+    return periods.calendar_timeline(common.calendar(spark, folder), common.records(spark, folder))
+
+
 def scan_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The period calendar as typed, all text, with its row order as ``ordinal`` (0-based)."""
     return tables.load_calendar(spark, folder)

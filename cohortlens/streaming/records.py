@@ -3,7 +3,8 @@
 Record files arriving in a folder are read as a stream. Row-local flags and final labels need no
 state, so flagged rows are appended to a Parquet table by the exactly-once file sink. Monthly counts
 keep running state per (month, onset group) with no watermark, so late records of any month are still
-counted; the complete result is rewritten on every micro-batch.
+counted; the complete result is rewritten on every micro-batch. The repeated-chart flag needs all earlier
+charts: each micro-batch joins a history that holds one row a chart, and corrects the records it finds there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import flag
 from cohortlens.operators import clean, labels, periods
+from cohortlens.plans import arrivals
 from cohortlens.session import checkpoint_dir, output_root
 from cohortlens.sources import tables
 
@@ -103,3 +105,25 @@ def stream_monthly_counts(spark: SparkSession, folder: str, root: str | None = N
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(table).orderBy("month", F.col("onset_group").asc_nulls_last())
+
+
+def stream_repeated_charts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every record once, with its repeated-chart flag as all records up to now make it.
+
+    A micro-batch that is run again after a stop replaces what it had written.
+    """
+    base = stream_base(spark, folder, "repeated_charts", root)
+    history = os.path.join(base, "history")
+
+    def flag_batch(batch: DataFrame, batch_id: int) -> None:
+        store, arrival = arrivals.ArrivalStore(batch.sparkSession, history), batch_id + 1
+        flagged = arrivals.flag_repeated(store, batch, arrival, again=True)
+        store.keep("flags", arrival, flagged.select("row_id", arrivals.FLAG), again=True)
+        store.commit(arrival)
+
+    records = read_record_stream(spark, folder).select("row_id", "chart")
+    query = (records.writeStream.foreachBatch(flag_batch).option("checkpointLocation", os.path.join(base, "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    store = arrivals.ArrivalStore(spark, history)
+    return arrivals.with_corrections(store, store.read("flags", f"row_id long, {arrivals.FLAG} long")).select("row_id", arrivals.FLAG)

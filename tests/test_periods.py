@@ -52,6 +52,35 @@ def test_calendar_link_audit(spark):
         ("open", "unparsed", 0, 0, 0, "", 2), ("c", "valid", 1, 0, 2, "a", 2)]
 
 
+def test_open_ended_and_overlapping_periods_become_few_segments(spark):
+    rows = [("always", "0001-01-01", "9999-12-31")] + [(f"p{i}", f"20{i:02d}-03-01", f"20{i + 2:02d}-02-01") for i in range(30)]
+    cal = _calendar(spark, rows)
+    segments = periods.period_segments(cal).collect()
+    assert len(segments) <= 2 * len(rows)
+    ends = sorted((s["low"], s["until"]) for s in segments)
+    assert all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
+    times = [dt.datetime(1, 1, 1), dt.datetime(2005, 3, 1), dt.datetime(2007, 2, 1), dt.datetime(2007, 2, 1, 0, 0, 0, 1),
+             dt.datetime(2031, 2, 1, 1), dt.datetime(9999, 12, 31), dt.datetime(9999, 12, 31, 1)]
+    spans = [(n, dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b)) for n, a, b in rows]
+    expected = [([n for n, a, b in spans if a <= t <= b] or [None])[-1] for t in times]
+    out = periods.link_periods(_records(spark, times), cal, "delivery_time", "p").orderBy("row_id").collect()
+    assert [r["p"] for r in out] == expected
+
+
+def test_calendar_timeline(spark):
+    cal = _calendar(spark, [("a", "2022-01-01", "2022-01-10"), ("b", "2022-01-05", "2022-01-07"), ("c", "2022-01-11", "2022-01-11"),
+                            ("a2", "2022-01-08", "2022-01-08"), ("inverted", "2022-12-31", "2022-01-01"), ("open", "2022-01-01", None)])
+    times = [dt.datetime(2021, 5, 5), dt.datetime(2022, 1, 7, 23), dt.datetime(2022, 1, 9), dt.datetime(2022, 1, 11, 9), None, dt.datetime(2200, 1, 1)]
+    day = lambda text: dt.date.fromisoformat(text)
+    assert [tuple(r) for r in periods.calendar_timeline(cal, _records(spark, times)).collect()] == [
+        (0, None, day("0001-01-01"), day("2021-12-31"), 1), (1, "a", day("2022-01-01"), day("2022-01-04"), 0),
+        (2, "b", day("2022-01-05"), day("2022-01-07"), 1), (3, "a2", day("2022-01-08"), day("2022-01-08"), 0),
+        (4, "a", day("2022-01-09"), day("2022-01-10"), 1), (5, "c", day("2022-01-11"), day("2022-01-11"), 1),
+        (6, None, day("2022-01-12"), day("9999-12-31"), 1)]
+    nothing = periods.calendar_timeline(cal.limit(0), _records(spark, times)).collect()
+    assert [tuple(r) for r in nothing] == [(0, None, day("0001-01-01"), day("9999-12-31"), 5)]
+
+
 def test_monthly_and_yearly_counts(spark):
     recs = _records(spark, [dt.datetime(2021, 1, 5), dt.datetime(2021, 1, 9), dt.datetime(2023, 2, 1), None,
                             dt.datetime(2202, 1, 1)])
