@@ -213,14 +213,50 @@ def crosstab_ordered(df: DataFrame, row: Column | str, col: Column | str, row_le
     return cells.withColumn("row_share", safe_ratio(F.col("count"), F.col("row_n"))).orderBy("row_order", "col_order")
 
 
+# --- cube ------------------------------------------------------------------------------------------------
+
+CUBE_DIMENSIONS = {"period": "COVID_POLICY_PERIOD_FINAL", "onset_group": "LABOR_ONSET_GROUP_FINAL", "mode_group": "DELIVERY_MODE_GROUP_FINAL"}
+
+
+def outcome_cube(df: DataFrame) -> DataFrame:
+    """Rows, rows with a mode and cesareans for every combination of period, onset and mode, with all subtotals.
+
+    ``summed_over`` names the dimensions that a row sums over, which tells them from NULL values. The records are
+    read once and shuffled as partial counts.
+    """
+    named = df.select(*[_c(c).alias(name) for name, c in CUBE_DIMENSIONS.items()])
+    mode = F.col("_mode")
+    counted = named.withColumn("_mode", F.col("mode_group")).groupBy(*CUBE_DIMENSIONS, "_mode").agg(F.count(F.lit(1)).alias("_n"))
+    return counted.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws("; ", *[F.when(F.grouping(name) == 1, F.lit(name)) for name in CUBE_DIMENSIONS]).alias("summed_over"),
+        F.sum("_n").alias("n"), F.sum(F.when(mode.isNotNull(), F.col("_n")).otherwise(0)).alias("with_mode"),
+        F.sum(F.when(mode == "CS", F.col("_n")).otherwise(0)).alias("cs_events")).select(
+        "summed_over", *CUBE_DIMENSIONS, "n", "with_mode", "cs_events")
+
+
+def cube_cells(cube: DataFrame) -> DataFrame:
+    """The cube's finest rows with the records' column names, for reports that weigh them by ``n``."""
+    mode = F.col("mode_group")
+    return cube.filter("summed_over = ''").select(
+        *[F.col(name).alias(c) for name, c in CUBE_DIMENSIONS.items()],
+        F.when(mode.isNotNull(), (mode == "CS").cast("int")).alias("CS_BINARY_FINAL"), "n")
+
+
+def _rows(weight: str | None, test: Column | None = None) -> Column:
+    """How many records pass ``test``; each row stands for ``weight`` of them, or for itself."""
+    n = F.lit(1) if weight is None else _c(weight)
+    return F.sum(n if test is None else F.when(test, n).otherwise(0))
+
+
 # --- rates ---------------------------------------------------------------------------------------------
+# ``weight`` names a column with the number of records that a row stands for, as in the cube's cells.
 
 def rate_by_group(df: DataFrame, group_cols: Sequence[str], names: Sequence[str], outcome: str,
-                  declared: Sequence[Sequence[str] | DataFrame | None]) -> DataFrame:
+                  declared: Sequence[Sequence[str] | DataFrame | None], weight: str | None = None) -> DataFrame:
     """Per key combination: non-NULL outcome rows, events and rate, over declared levels plus observed keys."""
     y = _c(outcome)
     observed = df.groupBy(*[_c(g).cast("string").alias(n) for g, n in zip(group_cols, names)]).agg(
-        F.count(y).alias("n"), F.sum(F.when(y == 1, 1).otherwise(0)).alias("events"))
+        _rows(weight, y.isNotNull()).alias("n"), _rows(weight, y == 1).alias("events"))
     grid = None
     spark = df.sparkSession
     for n, lv in zip(names, declared):
@@ -248,12 +284,12 @@ def _periods(calendar: DataFrame) -> DataFrame:
 
 
 def exposure_by_period(df: DataFrame, calendar: DataFrame, period_col: str = "COVID_POLICY_PERIOD_FINAL",
-                       label_col: str = "LABOR_ONSET_GROUP_FINAL") -> DataFrame:
+                       label_col: str = "LABOR_ONSET_GROUP_FINAL", weight: str | None = None) -> DataFrame:
     """Per calendar period (in order) plus a NULL-period row if any: rows, labels and induction rate."""
     lab = _c(label_col)
     agg = df.groupBy(_c(period_col).alias("period")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(lab == P.SPONTANEOUS).alias("spontaneous"),
-        F.count_if(lab == P.INDUCED).alias("induced"), F.count_if(lab.isNull()).alias("unclassified"))
+        _rows(weight).alias("rows"), _rows(weight, lab == P.SPONTANEOUS).alias("spontaneous"),
+        _rows(weight, lab == P.INDUCED).alias("induced"), _rows(weight, lab.isNull()).alias("unclassified"))
     per = F.broadcast(_periods(calendar))
     declared = per.join(agg, "period", "left")
     null_row = agg.filter(F.col("period").isNull()).withColumn("_po", F.lit(None).cast("long"))
@@ -291,12 +327,12 @@ def period_exposure_reports(df: DataFrame, calendar: DataFrame, period_col: str
 
 
 def outcome_rates_by_period(df: DataFrame, calendar: DataFrame, period_col: str = "COVID_POLICY_PERIOD_FINAL",
-                            mode_col: str = "DELIVERY_MODE_GROUP_FINAL") -> DataFrame:
+                            mode_col: str = "DELIVERY_MODE_GROUP_FINAL", weight: str | None = None) -> DataFrame:
     """One wide row per declared period: n, cesarean count, mode rates over rows with a mode, VBAC count."""
     m = _c(mode_col)
     agg = df.groupBy(_c(period_col).alias("period")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(m == "CS").alias("event_count"), F.count(m).alias("_known"),
-        F.count_if(m == "VED").alias("_ved"), F.count_if(m == "NSD").alias("_nsd"), F.count_if(m == "VBAC").alias("vbac_count"))
+        _rows(weight).alias("n"), _rows(weight, m == "CS").alias("event_count"), _rows(weight, m.isNotNull()).alias("_known"),
+        _rows(weight, m == "VED").alias("_ved"), _rows(weight, m == "NSD").alias("_nsd"), _rows(weight, m == "VBAC").alias("vbac_count"))
     out = F.broadcast(_periods(calendar)).join(agg, "period", "left")
     return out.select(
         "period", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -308,11 +344,12 @@ def outcome_rates_by_period(df: DataFrame, calendar: DataFrame, period_col: str
 
 def stratified_crosstab(df: DataFrame, calendar: DataFrame, period_col: str = "COVID_POLICY_PERIOD_FINAL",
                         label_col: str = "LABOR_ONSET_GROUP_FINAL", mode_col: str = "DELIVERY_MODE_GROUP_FINAL",
-                        labels: Sequence[str] = P.ONSET_LEVELS, modes: Sequence[str] = P.CROSSTAB_MODE_LEVELS) -> DataFrame:
+                        labels: Sequence[str] = P.ONSET_LEVELS, modes: Sequence[str] = P.CROSSTAB_MODE_LEVELS,
+                        weight: str | None = None) -> DataFrame:
     """Declared period × label strata by mode: zero-filled counts, stratum share and cesarean rate."""
     spark = df.sparkSession
     counts = df.groupBy(_c(period_col).alias("period"), _c(label_col).alias("onset_group"), _c(mode_col).alias("mode")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_rows(weight).alias("n"))
     grid = (F.broadcast(_periods(calendar)).crossJoin(F.broadcast(levels_frame(spark, labels, "onset_group", "_lo")))
             .crossJoin(F.broadcast(levels_frame(spark, modes, "mode", "_mo"))))
     cells = grid.join(counts, ["period", "onset_group", "mode"], "left").withColumn("count", F.coalesce("n", F.lit(0)).cast("long"))
@@ -327,15 +364,18 @@ def stratified_crosstab(df: DataFrame, calendar: DataFrame, period_col: str = "C
 
 def period_scorecard(df: DataFrame, calendar: DataFrame, period_col: str = "COVID_POLICY_PERIOD_FINAL",
                      label_col: str = "LABOR_ONSET_GROUP_FINAL", mode_col: str = "DELIVERY_MODE_GROUP_FINAL",
-                     cs_col: str = "CS_BINARY_FINAL") -> DataFrame:
+                     cs_col: str = "CS_BINARY_FINAL", weight: str | None = None) -> DataFrame:
     """One row per declared period: size, induction share and outcome rates (NULLs skipped)."""
     lab, m, cs = _c(label_col), _c(mode_col), _c(cs_col)
+
+    def rate(event: Column, known: Column) -> Column:
+        return safe_ratio(_rows(weight, event & known), _rows(weight, known))
+
     agg = df.groupBy(_c(period_col).alias("period")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(lab == P.INDUCED).alias("_ind"), F.avg(cs).alias("cs_rate"),
-        F.avg(F.when(lab == P.SPONTANEOUS, cs)).alias("cs_rate_spontaneous"),
-        F.avg(F.when(lab == P.INDUCED, cs)).alias("cs_rate_induced"),
-        F.avg(F.when(m.isNotNull(), (m == "VED").cast("double"))).alias("ved_rate"),
-        F.avg(F.when(m.isNotNull(), (m == "NSD").cast("double"))).alias("nsd_rate"))
+        _rows(weight).alias("n"), _rows(weight, lab == P.INDUCED).alias("_ind"), rate(cs == 1, cs.isNotNull()).alias("cs_rate"),
+        rate(cs == 1, cs.isNotNull() & (lab == P.SPONTANEOUS)).alias("cs_rate_spontaneous"),
+        rate(cs == 1, cs.isNotNull() & (lab == P.INDUCED)).alias("cs_rate_induced"),
+        rate(m == "VED", m.isNotNull()).alias("ved_rate"), rate(m == "NSD", m.isNotNull()).alias("nsd_rate"))
     out = F.broadcast(_periods(calendar)).join(agg, "period", "left")
     return out.select("period", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                       safe_ratio(F.col("_ind"), F.col("n")).alias("induction_share"),
@@ -367,12 +407,12 @@ def box_stats(df: DataFrame, group_col: str, variable: str) -> DataFrame:
 
 
 def share_matrix(df: DataFrame, group_col: str, mode_col: str, modes: Sequence[str] = P.FINAL_MODE_LEVELS,
-                 scale: float = 1.0) -> DataFrame:
+                 scale: float = 1.0, weight: str | None = None) -> DataFrame:
     """Wide group × mode matrix of shares among rows with a mode; unseen modes give 0."""
     g = df.filter(_c(group_col).isNotNull())
     m = _c(mode_col)
     agg = g.groupBy(_c(group_col).alias("group")).agg(
-        F.count(m).alias("_known"), *[F.count_if(m == lv).alias(f"_{lv}") for lv in modes])
+        _rows(weight, m.isNotNull()).alias("_known"), *[_rows(weight, m == lv).alias(f"_{lv}") for lv in modes])
     return agg.select("group", *[F.coalesce(safe_ratio(F.col(f"_{lv}") * F.lit(scale), F.col("_known")), F.lit(0.0)).alias(lv)
                                  for lv in modes]).orderBy("group")
 

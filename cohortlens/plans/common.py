@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
+from cohortlens.operators import tabulate
 from cohortlens.plans import stages
-from cohortlens.plans.pipeline import StageStore
+from cohortlens.plans.pipeline import CUBE, StageStore
 from cohortlens.sources import tables
 
 
@@ -35,6 +36,22 @@ def v03(spark: SparkSession, folder: str, with_duplicate_flag: bool = False) ->
     return stages.all_stages(records(spark, folder), calendar(spark, folder), with_duplicate_flag=with_duplicate_flag)
 
 
+def outcome_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored cube of these inputs when one exists, else counted from the records."""
+    try:
+        store = StageStore(spark, folder)
+        if store.complete(CUBE):
+            return store.read(CUBE)
+    except RuntimeError:
+        pass
+    return tabulate.outcome_cube(v03(spark, folder))
+
+
+def outcome_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The number ``n`` of records for each period, onset label and mode."""
+    return tabulate.cube_cells(outcome_cube(spark, folder))
+
+
 ANALYSIS_NUMBERS = ("age", "bmi", "GESTAT_WEEKS_DECIMAL", "birth_weight", "gravida", "para", "stage1_mins")
 
 

@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import __version__, presets
+from cohortlens.operators import tabulate
 from cohortlens.plans import stages
 from cohortlens.session import output_root
 from cohortlens.sources import snapshots, tables
 
 STAGE_ORDER = ("interim", "candidate", "v01", "v02", "v03")
-STAGE_RULES_VERSION = "1"
+STAGE_RULES_VERSION = "2"
+#: The counts of period, onset and mode that are written with the last stage.
+CUBE = "outcome_cube"
 
 
 def _file_signature(spark: SparkSession, paths: list[str]) -> str:
@@ -87,8 +90,11 @@ def _builders(store: StageStore) -> dict[str, Callable[[], DataFrame]]:
 
 
 def build_stage(store: StageStore, stage: str) -> DataFrame:
-    """Build one stage from its upstream snapshot (which must be complete) and write it."""
-    return store.write(stage, _builders(store)[stage]())
+    """Build one stage from its upstream snapshot (which must be complete) and write it; v03 with its outcome cube."""
+    df = store.write(stage, _builders(store)[stage]())
+    if stage == "v03":
+        store.write(CUBE, tabulate.outcome_cube(df).coalesce(1))
+    return df
 
 
 def ensure_stage(store: StageStore, stage: str, on_build: Callable[[str, DataFrame], None] | None = None) -> DataFrame:

@@ -52,9 +52,14 @@ def crosstab_ordered(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
     cal = common.calendar(spark, folder)
-    return tabulate.rate_by_group(common.v03(spark, folder), ["COVID_POLICY_PERIOD_FINAL", "LABOR_ONSET_GROUP_FINAL"],
+    return tabulate.rate_by_group(common.outcome_cells(spark, folder), ["COVID_POLICY_PERIOD_FINAL", "LABOR_ONSET_GROUP_FINAL"],
                                   ["period", "onset_group"], "CS_BINARY_FINAL",
-                                  [cal.select("period_name"), list(P.ONSET_LEVELS)])
+                                  [cal.select("period_name"), list(P.ONSET_LEVELS)], weight="n")
+
+
+def outcome_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every combination of period, onset and mode with all subtotals, kept with the final stage."""
+    return common.outcome_cube(spark, folder)
 
 
 def exposure_by_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +67,7 @@ def exposure_by_period(spark: SparkSession, folder: str) -> DataFrame:
     v03, cal = common.v03(spark, folder), common.calendar(spark, folder)
     common.write_reports(spark, folder, "exposure_by_period", {
         "period_admission_text": tabulate.period_text_counts(v03, cal), "period_months": tabulate.period_month_counts(v03)})
-    return tabulate.exposure_by_period(v03, cal)
+    return tabulate.exposure_by_period(common.outcome_cells(spark, folder), cal, weight="n")
 
 
 def period_exposure_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,15 +90,15 @@ def mother_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcome_rates_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    return tabulate.outcome_rates_by_period(common.v03(spark, folder), common.calendar(spark, folder))
+    return tabulate.outcome_rates_by_period(common.outcome_cells(spark, folder), common.calendar(spark, folder), weight="n")
 
 
 def stratified_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    return tabulate.stratified_crosstab(common.v03(spark, folder), common.calendar(spark, folder))
+    return tabulate.stratified_crosstab(common.outcome_cells(spark, folder), common.calendar(spark, folder), weight="n")
 
 
 def period_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return tabulate.period_scorecard(common.v03(spark, folder), common.calendar(spark, folder))
+    return tabulate.period_scorecard(common.outcome_cells(spark, folder), common.calendar(spark, folder), weight="n")
 
 
 def box_stats(spark: SparkSession, folder: str, variable: str = "birth_weight") -> DataFrame:
@@ -102,7 +107,8 @@ def box_stats(spark: SparkSession, folder: str, variable: str = "birth_weight")
 
 
 def share_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return tabulate.share_matrix(common.cohort(spark, folder, "final"), "onset_group", "mode_group")
+    cells = common.outcome_cells(spark, folder).filter(F.col("COVID_POLICY_PERIOD_FINAL") == P.STUDY_PERIOD)
+    return tabulate.share_matrix(cells, "LABOR_ONSET_GROUP_FINAL", "DELIVERY_MODE_GROUP_FINAL", weight="n")
 
 
 def cohort_flow(spark: SparkSession, folder: str) -> DataFrame:
