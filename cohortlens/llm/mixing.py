@@ -59,15 +59,14 @@ def balanced_rate(size: str, target: str, most: int = MOST_COPIES, steps: int =
     return F.when((F.col(size) > 0) & (F.col(target) > 0), F.least(F.exp(multiplier), F.lit(float(most)))).otherwise(0.0)
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source", parts: int = PARTS) -> DataFrame:
-    """One row per row of ``docs``: id, ``size`` in words, ``source_size``, ``target``, ``rate``, ``copies``, ``taken``.
+def _sized(docs: DataFrame, key: Column, text_col: str, source_col: str, parts: int, *carried: Column) -> DataFrame:
+    """key, source, size in words, part, and the carried columns."""
+    return docs.select(key.alias("key"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
+                       F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"), *carried)
 
-    ``taken`` is ``copies * size``. Null sources form one source; texts without words have size 0. Ties of size
-    are ordered by a hash of the id, so reruns agree. An empty table gives an empty result.
-    """
-    sized = store(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"))
-                  .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")))
+
+def _with_copies(rows: DataFrame, sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """``rows`` with source_size, target, rate and copies. ``sized`` has the same key, source, size and part, stored."""
     groups = sized.groupBy("source", "size", "part").agg(F.count(F.lit(1)).alias("n"))
     by_size = groups.groupBy("source", "size").agg(F.sum("n").alias("n"))
     targets = source_targets(by_size.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), weights, most)
@@ -80,23 +79,33 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
               .join(targets, F.col("source").eqNullSafe(F.col("of_source")))
               .select(F.col("source").alias("s"), F.col("size").alias("z"), F.col("part").alias("p"), "source_size", "target", "rate",
                       (F.coalesce("size_start", F.lit(0)) + F.coalesce("part_start", F.lit(0))).alias("start")))
-    place = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("id")) - 1
-    placed = sized.withColumn("place", place).join(
+    place = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("key")) - 1
+    placed = rows.withColumn("place", place).join(
         starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("part") == F.col("p")))
     at, rate = F.col("start") + F.col("place"), F.col("rate")
-    copies = F.floor(rate * (at + 1) + 0.5) - F.floor(rate * at + 0.5)
-    return placed.withColumn("copies", copies).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return placed.withColumn("copies", F.floor(rate * (at + 1) + 0.5) - F.floor(rate * at + 0.5))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, id_col: str = "doc_id",
+                text_col: str = "text", source_col: str = "source", parts: int = PARTS) -> DataFrame:
+    """One row per row of ``docs``: id, ``size`` in words, ``source_size``, ``target``, ``rate``, ``copies``, ``taken``.
+
+    ``taken`` is ``copies * size``. Null sources form one source; texts without words have size 0. Ties of size
+    are ordered by a hash of the id, so reruns agree. An empty table gives an empty result.
+    """
+    sized = store(_sized(docs, F.col(id_col), text_col, source_col, parts))
+    return _with_copies(sized, sized, weights, most).select(
+        F.col("key").alias(id_col), "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, id_col: str = "doc_id",
-             text_col: str = "text", source_col: str = "source") -> DataFrame:
+             text_col: str = "text", source_col: str = "source", parts: int = PARTS) -> DataFrame:
     """``docs`` as the mix takes them: each row as many times as it has copies, all columns as they are.
 
-    Rows that share an id are taken as often as the one taken most.
+    Every row has copies of its own, whether or not its id is null or repeated.
     """
-    copies = mix_sources(docs, weights, most, id_col, text_col, source_col).filter("copies > 0").groupBy(
-        F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"))
-    taken = rows.join(copies, F.col("own").eqNullSafe(F.col("id")))
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    sized = store(_sized(docs, key, text_col, source_col, parts))
+    rows = _sized(docs, key, text_col, source_col, parts, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    taken = _with_copies(rows, sized, weights, most).filter("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")

@@ -212,6 +212,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: i
             .mapInArrow(_compare(max_bits), "u long, v long"))
 
 
+def _with_roots(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` with ``root``, the smallest fingerprint reachable from each ``print``."""
+    roots = connected_components(fingerprint_links(prints.select("print"), max_bits))
+    return prints.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print")).drop("node")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -228,9 +234,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     marked = store(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                    .mapInArrow(prints, "id long, print long"))
     first = store(marked.groupBy("print").agg(F.min("id").alias("first_id")))
-    roots = connected_components(fingerprint_links(first.select("print"), max_bits))
-    reached = first.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
+    reached = _with_roots(first, max_bits)
     lowest = reached.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = reached.join(lowest, "root").select("print", "component_id")
     return marked.join(named, "print").select(
@@ -239,11 +243,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one of the smallest id, all columns as they are.
+    """``docs`` with one document of each near-duplicate group, all columns as they are.
 
-    Of several rows with that id one stays. Rows without an id cannot be told apart and all stay.
+    The row of the smallest id stays, and of several with that id the one of the smallest text hash. Rows are told
+    apart by id and text together, so different texts that share an id, or have none, are judged by themselves.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits, id_col, text_col).filter(
-        F.col(id_col) == F.col("component_id")).select("component_id").distinct()
-    named = docs.join(kept, docs[id_col].cast("long") == kept["component_id"], "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.filter(F.col(id_col).isNull()))
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.fromiter((fingerprint(x.as_py(), shingle_words) for x in batch["text"]), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(values.view(np.int64))], ["row", "print"])
+
+    # The text's length beside its hash keeps chance meetings of two texts of one id out of reach.
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).cast("long").alias("id"),
+                   F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("hash"), F.coalesce(F.length(text_col), F.lit(0)).alias("size"))
+    first = store(docs.select(row.alias("row"), F.col(text_col).alias("text")).mapInArrow(
+        prints, "row struct<unnamed:boolean,id:long,hash:long,size:int>, print long").groupBy("print").agg(F.min("row").alias("row")))
+    kept = _with_roots(first, max_bits).groupBy("root").agg(F.min("row").alias("row")).select("row.hash", "row.size", F.col("row.id").alias("id"))
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    keyed = docs.select(F.struct(*names).alias("doc"), row.alias("row"))
+    same = (F.col("row.hash") == F.col("hash")) & (F.col("row.size") == F.col("size")) & F.col("row.id").eqNullSafe(F.col("id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["row"]).select("doc.*")

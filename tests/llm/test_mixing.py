@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from cohortlens.llm.mixing import mix_sources
+from cohortlens.llm.mixing import mix_sources, take_mix
 
 
 def plain_targets(sizes):
@@ -44,3 +44,16 @@ def test_targets_are_met(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_targets_are_met_whatever_the_ids(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, None, 1, 2, i]), f"w{i} " * rng.randrange(1, 40), rng.choice("aab")) for i in range(900)] + [(None, "the same", "c")] * 60
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 AS copies", "2 AS row")
+    taken, sizes = defaultdict(int), defaultdict(int)
+    for r in take_mix(docs).collect():
+        taken[r.source] += len(r.text.split())
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    for source, target in plain_targets(sizes).items():
+        assert abs(taken[source] - target) <= 40

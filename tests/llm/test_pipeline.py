@@ -25,7 +25,7 @@ def test_pipeline_on_odd_rows(spark):
     kept = language.drop_unidentified(docs, model)
     assert kept.count() == 3
     kept = simhash.drop_near_duplicates(kept)
-    assert sorted((r.doc_id or 0) for r in kept.collect()) in ([0, 1], [0])
+    assert [r.doc_id for r in kept.collect()] == [1]  # the text repeated is a near copy, whatever its id
     assert decontaminate.drop_contaminated(kept, items).count() == kept.count()
     for table in (docs, docs.limit(0)):
         mixed = mixing.take_mix(table)

@@ -76,3 +76,13 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 200).select(F.col("id").alias("u"), (F.col("id") - 1).alias("v"))
     rows = connected_components(chain).collect()
     assert len(rows) == 200 and {r.root for r in rows} == {0}
+
+
+def test_rows_are_told_apart_by_id_and_text(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (5, texts[0]), (1, texts[0]), (6, None), (7, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS row", "2 AS hash"))
+    assert kept.columns == ["doc_id", "text", "row", "hash"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(1, texts[0]), (1, texts[1]), (0, texts[2]), (0, texts[3]), (6, "")])
