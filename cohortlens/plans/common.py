@@ -20,20 +20,21 @@ def calendar(spark: SparkSession, folder: str) -> DataFrame:
     return tables.load_calendar(spark, folder)
 
 
-def v03(spark: SparkSession, folder: str, with_duplicate_flag: bool = False) -> DataFrame:
+def v03(spark: SparkSession, folder: str, with_duplicate_flag: bool = False, period: str | None = None) -> DataFrame:
     """The final stage: the committed snapshot of these inputs when one exists, else built in one plan.
 
     A snapshot is keyed by the input files and the stage rules, so it always equals the in-plan result;
-    reading it lets Parquet prune to the few columns a report needs. Built in-plan, the repeated-chart
-    flag (a shuffle of the whole table) is left out unless asked for.
+    reading it lets Parquet prune to the few columns a report needs, and to the folder of ``period``, if one is
+    given. Built in-plan, the repeated-chart flag (a shuffle of the whole table) is left out unless asked for.
     """
     try:
         store = StageStore(spark, folder)
         if store.complete("v03"):
-            return store.read("v03")
+            return store.read("v03", period)
     except RuntimeError:
         pass
-    return stages.all_stages(records(spark, folder), calendar(spark, folder), with_duplicate_flag=with_duplicate_flag)
+    built = stages.all_stages(records(spark, folder), calendar(spark, folder), with_duplicate_flag=with_duplicate_flag)
+    return built if period is None else built.filter(F.col("COVID_POLICY_PERIOD_FINAL") == period)
 
 
 def outcome_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +86,4 @@ def write_reports(spark: SparkSession, folder: str, name: str, bundle: dict[str,
 
 
 def cohort(spark: SparkSession, folder: str, variant: str = "final", period: str = P.STUDY_PERIOD) -> DataFrame:
-    return select_cohort(v03(spark, folder), variant, period)
+    return select_cohort(v03(spark, folder, period=period if variant == "final" else None), variant, period)

@@ -357,19 +357,14 @@ def preliminary_models(spark: SparkSession, folder: str) -> DataFrame:
     """Crude, adjusted and exploratory logit models of cesarean and operative birth on base onset groups."""
     cohort = models.with_exposure(common.cohort(spark, folder, "base"))
     mode = F.col("DELIVERY_MODE_GROUP")
+    # The final stage overwrites the review flag of the sensitivity labels, which the sensitivity model needs.
     cohort = cohort.withColumns({"_cesarean": F.coalesce(mode == "CS", F.lit(False)).cast("double"),
-                                 "_operative": F.coalesce(mode.isin("CS", "VED"), F.lit(False)).cast("double")})
+                                 "_operative": F.coalesce(mode.isin("CS", "VED"), F.lit(False)).cast("double"),
+                                 "_review": labels.classify_sensitivity_columns()["FLAG_LABOR_ONSET_REQUIRES_REVIEW"]})
     specs = {"crude": (), "adjusted": P.COVARIATES, "exploratory": P.EXPLORATORY_COVARIATES}
-    rows, fits = [], {}
-    for outcome in ("cesarean", "operative"):
-        for model, covs in specs.items():
-            res = inference.fit_logistic(cohort, f"_{outcome}", [models.EXPOSURE, *covs])
-            fits[f"{outcome}:{model}"] = res
-            rows += [(outcome, model, *r, res.n, res.events, res.converged) for r in inference.term_rows(res)]
-    # The final stage overwrites the review flag of the sensitivity labels, which this refit needs.
-    cohort = cohort.withColumn("_review", labels.classify_sensitivity_columns()["FLAG_LABOR_ONSET_REQUIRES_REVIEW"])
-    sens = inference.fit_logistic(cohort.filter(F.col("_review") == 0), "_cesarean",
-                                  [models.EXPOSURE, *P.COVARIATES])
+    planned = {f"{outcome}:{model}": (F.col(f"_{outcome}"), covs, None) for outcome in ("cesarean", "operative") for model, covs in specs.items()}
+    fits = models.fit_together(cohort, {**planned, "cesarean:sensitivity": (F.col("_cesarean"), P.COVARIATES, F.col("_review") == 0)})
+    rows = [(*name.split(":"), *r, fits[name].n, fits[name].events, fits[name].converged) for name in planned for r in inference.term_rows(fits[name])]
     excl = cohort.agg(F.count_if(F.col("_review") != 0).alias("excluded"),
                       F.count_if(F.col("_review") == 0).alias("remaining"))
     crude = inference.crude_odds_ratio(cohort, {"cesarean": "_cesarean", "operative": "_operative"},
@@ -380,8 +375,8 @@ def preliminary_models(spark: SparkSession, folder: str) -> DataFrame:
         "crude_crosstab_cesarean": tabulate.crosstab_row_pct(cohort, "onset_group", "_cesarean"),
         "crude_crosstab_operative": tabulate.crosstab_row_pct(cohort, "onset_group", "_operative"),
         "crude_crosstab_mode": tabulate.crosstab_row_pct(cohort, "onset_group", "DELIVERY_MODE_GROUP"),
-        "model_diagnostics": inference.diagnostics_table(spark, {**fits, "cesarean:sensitivity": sens}),
-        "sensitivity_refit": inference.logistic_table(spark, sens).crossJoin(excl),
+        "model_diagnostics": inference.diagnostics_table(spark, fits),
+        "sensitivity_refit": inference.logistic_table(spark, fits["cesarean:sensitivity"]).crossJoin(excl),
     })
     return spark.createDataFrame(rows, PRELIMINARY_SCHEMA)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -109,15 +111,20 @@ def characteristics_table(spark: SparkSession, folder: str) -> DataFrame:
                                              declared_levels=declared)
 
 
+def fit_together(cohort: DataFrame, models: dict[str, tuple[Column, Sequence[str], Column | None]]) -> dict[str, inference.FitResult]:
+    """Adjusted logits of the exposure, all in one job: per model its outcome, covariates and the rows it uses (all if None)."""
+    used = F.array(*[F.lit(m) if rows is None else F.when(rows, F.lit(m)) for m, (_, _, rows) in models.items()])
+    outcome = F.coalesce(*[F.when(F.col("model") == m, y.cast("double")) for m, (y, _, _) in models.items()])
+    names = dict.fromkeys([EXPOSURE, *(c for _, covariates, _ in models.values() for c in covariates)])
+    return inference.fit_logistic_models(cohort.withColumn("model", F.explode(used)), F.col("model"), outcome, {n: F.col(n) for n in names},
+                                         {m: [EXPOSURE, *covariates] for m, (_, covariates, _) in models.items()})
+
+
 def odds_ratio_table(spark: SparkSession, folder: str) -> DataFrame:
-    cohort = with_exposure(final_cohort(spark, folder))
-    fits = {
-        "unadjusted": _logit(cohort, "CS_BINARY_FINAL", ()),
-        "adjusted": _logit(cohort, "CS_BINARY_FINAL", P.COVARIATES),
-        "sensitivity": _logit(cohort.filter(F.coalesce(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW"), F.lit(0)) == 0),
-                              "CS_BINARY_FINAL", P.COVARIATES),
-    }
-    return publication.odds_ratio_table(spark, fits)
+    cesarean = F.col("CS_BINARY_FINAL")
+    reviewed = F.coalesce(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW"), F.lit(0)) == 0
+    return publication.odds_ratio_table(spark, fit_together(with_exposure(final_cohort(spark, folder)), {
+        "unadjusted": (cesarean, (), None), "adjusted": (cesarean, P.COVARIATES, None), "sensitivity": (cesarean, P.COVARIATES, reviewed)}))
 
 
 def risk_ratio_table(spark: SparkSession, folder: str) -> DataFrame:

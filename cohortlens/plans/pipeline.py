@@ -13,7 +13,7 @@ import hashlib
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import __version__, presets
@@ -26,6 +26,13 @@ STAGE_ORDER = ("interim", "candidate", "v01", "v02", "v03")
 STAGE_RULES_VERSION = "2"
 #: The counts of period, onset and mode that are written with the last stage.
 CUBE = "outcome_cube"
+#: The last stage lies in one folder for each period, so that a study of one period reads no other.
+PERIOD_FOLDER = "period_folder"
+
+
+def _period_folder(period: Column) -> Column:
+    """A folder name that Spark reads back as the text it is, also for empty or number-like period names."""
+    return F.coalesce(F.concat(F.lit("of "), period), F.lit("none"))
 
 
 def _file_signature(spark: SparkSession, paths: list[str]) -> str:
@@ -67,11 +74,18 @@ class StageStore:
     def complete(self, stage: str) -> bool:
         return snapshots.snapshot_complete(self.spark, self.path(stage))
 
-    def read(self, stage: str) -> DataFrame:
-        return snapshots.read_snapshot(self.spark, self.path(stage), stage)
+    def read(self, stage: str, period: str | None = None) -> DataFrame:
+        """A complete stage; of the last one only the records of ``period``, if one is given."""
+        df = snapshots.read_snapshot(self.spark, self.path(stage), stage)
+        if period is not None:
+            df = df.filter(F.col(PERIOD_FOLDER) == _period_folder(F.lit(period)))
+        return df.drop(PERIOD_FOLDER)
 
     def write(self, stage: str, df: DataFrame) -> DataFrame:
-        snapshots.write_snapshot(df, self.path(stage))
+        if stage == "v03":
+            snapshots.write_snapshot(df.withColumn(PERIOD_FOLDER, _period_folder(F.col("COVID_POLICY_PERIOD_FINAL"))), self.path(stage), [PERIOD_FOLDER])
+        else:
+            snapshots.write_snapshot(df, self.path(stage))
         return self.read(stage)
 
     def write_reports(self, job: str, bundle: dict[str, DataFrame]) -> dict[str, str]:
