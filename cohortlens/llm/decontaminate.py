@@ -63,22 +63,33 @@ def gram_hashes(codes: np.ndarray, size: int = GRAM_CHARS) -> np.ndarray:
 
 
 def edits_within(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
-    """(edits, start, end) of the best occurrence of the passage anywhere in the region, if within budget."""
-    places = np.arange(len(region) + 1)
-    cost, start = np.zeros(len(region) + 1, np.int64), places.copy()
+    """(edits, start, end) of the best occurrence of the passage anywhere in the region, if within budget.
+
+    Only the band of diagonals that an occurrence within budget can touch is filled in: entry d of a row stands for
+    the place row + d - budget of the region.
+    """
+    width = len(region) - len(passage) + 2 * budget + 1
+    if width < 1:
+        return None
+    far = len(passage) + len(region) + 1
+    padded = np.concatenate((np.full(budget + 1, -1, np.int64), region, np.full(budget + 1, -1, np.int64)))
+    band = np.arange(width)
+    inside = (band >= budget) & (band - budget <= len(region))
+    cost, start = np.where(inside, 0, far), band - budget
     for row, code in enumerate(passage, 1):
-        change = cost[:-1] + (region != code)
-        drop = cost[1:] + 1
-        below = np.concatenate(([row], np.minimum(change, drop)))
-        origin = np.concatenate(([start[0]], np.where(change <= drop, start[:-1], start[1:])))
-        level = below - places
+        change = cost + (padded[row:row + width] != code)
+        drop = np.append(cost[1:], far) + 1
+        below, origin = np.minimum(change, drop), np.where(change <= drop, start, np.append(start[1:], 0))
+        below[: max(0, budget - row)] = far  # places before the region
+        below[max(0, len(region) + budget - row + 1):] = far
+        level = below - band
         lowest = np.minimum.accumulate(level)
-        source = np.maximum.accumulate(np.where(level == lowest, places, 0))
-        cost, start = lowest + places, origin[source]
+        source = np.maximum.accumulate(np.where(level == lowest, band, 0))
+        cost, start = lowest + band, origin[source]
         if cost.min() > budget:
             return None
     end = int(cost.argmin())
-    return int(cost[end]), int(start[end]), end
+    return int(cost[end]), int(start[end]), end + len(passage) - budget
 
 
 class PassageIndex:
@@ -98,6 +109,12 @@ class PassageIndex:
         self.grams = grams[order]
         self.item = np.repeat(np.arange(len(sizes)), [len(h) for h in hashes])[order]
         self.place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.empty(0, np.int64)])[order]
+        # Passages that repeat few q-grams would meet repetitive texts in too many places, so those are counted without diagonals.
+        own = [len(np.unique(h)) for h in hashes]
+        self.repetitive = np.array([2 * n < len(h) for n, h in zip(own, hashes)], bool)
+        keep = ~self.repetitive[self.item] if len(self.item) else np.empty(0, bool)
+        self.repeated = [(k, np.unique(hashes[k])) for k in np.flatnonzero(self.repetitive)]
+        self.grams, self.item, self.place = self.grams[keep], self.item[keep], self.place[keep]
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[(self.grams >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
 
@@ -135,7 +152,34 @@ class PassageIndex:
                 best = edits_within(passage, text[low:high], budget)
                 if best and not any(a < low + best[2] and low + best[1] < b for _, _, a, b in known):
                     known.append((which, best[0], low + best[1], low + best[2]))
-        return [x for rows in found.values() for x in rows]
+        return [x for rows in found.values() for x in rows] + self._search_repetitive(text, bounds, grams)
+
+    def _search_repetitive(self, text: np.ndarray, bounds: np.ndarray, grams: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The same for passages with few different q-grams: windows with enough of them are joined to regions.
+
+        A region is the whole stretch over which occurrences overlap; its best one is returned, the first of equals.
+        """
+        found = []
+        for which, own in self.repeated:
+            passage, budget = self.items[which][1], int(self.budgets[which])
+            hits = np.concatenate(([0], np.cumsum(np.isin(grams, own))))
+            if hits[-1] < self.needed[which]:
+                continue
+            length = len(passage) + budget
+            ends = np.minimum(np.arange(len(grams)) + length - self.gram_chars + 1, len(grams))
+            starts = np.flatnonzero(hits[ends] - hits[:-1] >= self.needed[which])
+            for run in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1):
+                for doc in range(int(np.searchsorted(bounds, run[0], "right")) - 1, int(np.searchsorted(bounds[:-1], run[-1] + length))):
+                    low, high = max(int(run[0]), int(bounds[doc])), min(int(run[-1]) + length, int(bounds[doc + 1]) - 1)
+                    best = None
+                    for piece in range(low, max(low + 1, high - length), 7 * length):  # pieces overlap by an occurrence
+                        own_best = edits_within(passage, text[piece:min(high, piece + 8 * length)], budget)
+                        if own_best and (best is None or own_best[0] < best[1]):
+                            best = (which, own_best[0], piece + own_best[1], piece + own_best[2])
+                        if best and not best[1]:
+                            break
+                    found += [best] if best else []
+        return found
 
 
 def matches_in(index: PassageIndex, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:

@@ -92,3 +92,12 @@ def test_edited_passages_at_the_bounds_of_documents(spark):
     docs = spark.createDataFrame([(1, clean), (2, passage[2:] + tail)], "doc_id long, text string").coalesce(1)
     items = spark.createDataFrame([(5, passage)], "item_id long, text string")
     assert [r.doc_id for r in d.drop_contaminated(docs, items).collect()] == [1]
+
+
+def test_repetitive_passages_and_texts():
+    zeros, chorus = "0 " * 300, "la la la the made up song " * 12
+    index = d.PassageIndex([(1, zeros), (2, chorus), (3, made_up_words(random.Random(2), 40))])
+    assert len(index.repeated) == 2
+    texts = ["0 " * 500_000, "before " + "0 " * 299 + "after", "0 " * 200, "x " * 100_000, "some words " + chorus.replace("up", "uq", 2) + "end", chorus[:150]]
+    found = {(row, item): edits for row, item, _, _, edits in d.matches_in(index, pa.array(texts))}
+    assert found == {(0, 1): 0, (1, 1): 1, (4, 2): 2}
