@@ -433,7 +433,8 @@ def cohort_flow(raw: DataFrame, eligible: DataFrame, label_col: str = "LABOR_ONS
     rows = F.array(*[F.struct(F.lit(i).cast("long").alias("ordinal"), F.lit(name).alias("stage"),
                               c.cast("long").alias("count")) for i, (name, c) in enumerate(stages)])
     out = one.select(F.explode(rows).alias("r")).select("r.*")
-    return out.filter((F.col("ordinal") < 4) | (F.col("count") > 0)).orderBy("ordinal")
+    shown = out.filter((F.col("ordinal") < 4) | (F.col("count") > 0))
+    return shown.withColumn("ordinal", (F.row_number().over(Window.orderBy("ordinal")) - 1).cast("long")).orderBy("ordinal")
 
 
 def key_findings(df: DataFrame, group_col: str, mode_col: str) -> DataFrame:
