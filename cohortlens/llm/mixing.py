@@ -77,11 +77,11 @@ def _with_copies(rows: DataFrame, sized: DataFrame, weights: tuple[int, ...], mo
     starts = (groups.withColumn("part_start", F.sum("n").over(inner))
               .join(size_starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
               .join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-              .select(F.col("source").alias("s"), F.col("size").alias("z"), F.col("part").alias("p"), "source_size", "target", "rate",
+              .select(F.struct("source", "size", "part").alias("group"), "source_size", "target", "rate",
                       (F.coalesce("size_start", F.lit(0)) + F.coalesce("part_start", F.lit(0))).alias("start")))
-    place = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("key")) - 1
-    placed = rows.withColumn("place", place).join(
-        starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("part") == F.col("p")))
+    # Numbering and join share one key, so the rows are shuffled once.
+    place = F.row_number().over(Window.partitionBy("group").orderBy("key")) - 1
+    placed = rows.withColumn("group", F.struct("source", "size", "part")).withColumn("place", place).join(starts, "group")
     at, rate = F.col("start") + F.col("place"), F.col("rate")
     return placed.withColumn("copies", F.floor(rate * (at + 1) + 0.5) - F.floor(rate * at + 0.5))
 

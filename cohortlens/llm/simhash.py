@@ -258,8 +258,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
                    F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("hash"), F.coalesce(F.length(text_col), F.lit(0)).alias("size"))
     first = store(docs.select(row.alias("row"), F.col(text_col).alias("text")).mapInArrow(
         prints, "row struct<unnamed:boolean,id:long,hash:long,size:int>, print long").groupBy("print").agg(F.min("row").alias("row")))
-    kept = _with_roots(first, max_bits).groupBy("root").agg(F.min("row").alias("row")).select("row.hash", "row.size", F.col("row.id").alias("id"))
+    kept = _with_roots(first, max_bits).groupBy("root").agg(F.min("row").alias("row")).select("row")
     names = [F.col(f"`{c}`") for c in docs.columns]
     keyed = docs.select(F.struct(*names).alias("doc"), row.alias("row"))
-    same = (F.col("row.hash") == F.col("hash")) & (F.col("row.size") == F.col("size")) & F.col("row.id").eqNullSafe(F.col("id"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["row"]).select("doc.*")
+    # The join and the removal of repeated rows share one key, so texts are shuffled once.
+    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
