@@ -17,6 +17,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegralType,
 
 from cohortlens.functions.numeric import plain_number, safe_ratio
 from cohortlens.functions.text import strip_text
+from cohortlens.operators.percentiles import with_percentiles
 
 PERCENTILES = (("p01", 0.01), ("p05", 0.05), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99))
 MISSING_LABEL = "<MISSING>"
@@ -132,10 +133,9 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def _summary_aggs(c: Column, i: int, with_std: bool = True, exact: bool = True) -> list[Column]:
-    qs = F.array(*[F.lit(q) for _, q in PERCENTILES])
-    pct = F.percentile(c, qs) if exact else F.percentile_approx(c, qs, APPROX_ACCURACY)
-    aggs = [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mu{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-            pct.alias(f"q{i}")]
+    aggs = [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mu{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+    if not exact:
+        aggs.append(F.percentile_approx(c, F.array(*[F.lit(q) for _, q in PERCENTILES]), APPROX_ACCURACY).alias(f"q{i}"))
     if with_std:
         aggs.append(F.stddev_samp(c).alias(f"sd{i}"))
     return aggs
@@ -163,8 +163,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None, exact:
                     with_std: bool = True) -> DataFrame:
     """Per numeric column: count, mean, sample SD, min, percentiles 1..99 (linear interpolation), max.
 
-    Exact percentiles hold each column's distinct values in memory; ``exact=False`` uses bounded-memory
-    sketches instead.
+    Exact percentiles take further passes over the counted values; ``exact=False`` uses sketches in the first pass.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
     if not columns:
@@ -174,6 +173,8 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None, exact:
         c = _c(name).cast("double")
         aggs += _summary_aggs(F.when(~F.isnan(c), c), i, with_std, exact)
     one = df.agg(*aggs)
+    if exact:
+        one = with_percentiles(one, df, columns, shares=[q for _, q in PERCENTILES])
     return one.select(F.explode(F.array(*[_summary_struct(n, i, with_std) for i, n in enumerate(columns)])).alias("r")).select("r.*")
 
 

@@ -15,6 +15,7 @@ from cohortlens import presets as P
 from cohortlens.functions import fmt
 from cohortlens.functions.numeric import safe_ratio
 from cohortlens.operators.inference import FitResult, term_rows, CONST
+from cohortlens.operators.percentiles import with_percentiles
 
 TOTAL = "Total"
 MISSING_LEVEL = "<Missing>"
@@ -44,11 +45,9 @@ def characteristics_table(df: DataFrame, group_col: str, continuous: Sequence[st
     for i, v in enumerate(continuous):
         c = _c(v).cast("double")
         c = F.when(~F.isnan(c), c)
-        aggs += [F.avg(c).alias(f"mu{i}"), F.stddev_samp(c).alias(f"sd{i}"),
-                 F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.count_if(c.isNull()).alias(f"m{i}")]
+        aggs += [F.avg(c).alias(f"mu{i}"), F.stddev_samp(c).alias(f"sd{i}"), F.count_if(c.isNull()).alias(f"m{i}")]
     cont = df.withColumn("_g", g).rollup("_g").agg(F.grouping("_g").alias("_t"), *aggs)
-    cont = cont.filter((F.col("_t") == 1) | F.col("_g").isNotNull()).withColumn(
+    cont = with_percentiles(cont, df, continuous, {"_g": g}, total="_t").filter((F.col("_t") == 1) | F.col("_g").isNotNull()).withColumn(
         "col", F.when(F.col("_t") == 1, F.lit(TOTAL)).otherwise(F.col("_g")))
     structs = []
     for i, v in enumerate(continuous):
@@ -129,10 +128,9 @@ def secondary_outcomes_table(df: DataFrame, group_col: str, binary: Sequence[str
     for i, v in enumerate(continuous):
         c = _c(v).cast("double")
         c = F.when(~F.isnan(c), c)
-        aggs += [F.count(c).alias(f"cn{i}"), F.avg(c).alias(f"cm{i}"), F.stddev_samp(c).alias(f"cs{i}"),
-                 F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"cq{i}")]
+        aggs += [F.count(c).alias(f"cn{i}"), F.avg(c).alias(f"cm{i}"), F.stddev_samp(c).alias(f"cs{i}")]
     grouped = df.withColumn("_g", g).rollup("_g").agg(F.grouping("_g").alias("_t"), *aggs)
-    grouped = grouped.filter((F.col("_t") == 1) | F.col("_g").isNotNull()).withColumn(
+    grouped = with_percentiles(grouped, df, continuous, {"_g": g}, total="_t").filter((F.col("_t") == 1) | F.col("_g").isNotNull()).withColumn(
         "group", F.when(F.col("_t") == 1, F.lit(TOTAL)).otherwise(F.col("_g")))
     nul = F.lit(None).cast("double")
     structs = []
@@ -143,7 +141,7 @@ def secondary_outcomes_table(df: DataFrame, group_col: str, binary: Sequence[str
                                 nul.alias("mean"), nul.alias("sd"), nul.alias("median"), nul.alias("q1"), nul.alias("q3")))
     for i, v in enumerate(continuous):
         has = F.col(f"cn{i}") > 0
-        q = F.col(f"cq{i}")
+        q = F.col(f"q{i}")
         structs.append(F.struct(F.lit(len(binary) + i).alias("_o"), F.lit(v).alias("outcome"),
                                 F.lit(None).cast("long").alias("events"), F.col(f"cn{i}").cast("long").alias("n"),
                                 nul.alias("pct"), F.col(f"cm{i}").cast("double").alias("mean"),

@@ -16,6 +16,7 @@ from cohortlens import presets as P
 from cohortlens.functions.fmt import fixed
 from cohortlens.functions.numeric import safe_ratio
 from cohortlens.functions.text import col_of
+from cohortlens.operators.percentiles import counted_percentiles, with_percentiles
 
 OVERALL = "Overall"
 MISSING = "<MISSING>"
@@ -40,7 +41,6 @@ def _cont_aggs(var: str, i: int) -> list[Column]:
     c = _c(var).cast("double")
     c = F.when(~F.isnan(c), c)
     return [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mu{i}"), F.stddev_samp(c).alias(f"sd{i}"),
-            F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), F.count_if(c.isNull()).alias(f"m{i}")]
 
 
@@ -54,7 +54,7 @@ def continuous_by_group(df: DataFrame, group_col: str, variables: Sequence[str])
     for i, v in enumerate(variables):
         aggs += _cont_aggs(v, i)
     grouped = df.withColumn("_g", _c(group_col)).rollup("_g").agg(F.grouping("_g").alias("_total"), *aggs)
-    grouped = grouped.filter((F.col("_total") == 1) | F.col("_g").isNotNull()).withColumn(
+    grouped = with_percentiles(grouped, df, variables, {"_g": _c(group_col)}, total="_total").filter((F.col("_total") == 1) | F.col("_g").isNotNull()).withColumn(
         "group", F.when(F.col("_total") == 1, F.lit(OVERALL)).otherwise(F.col("_g").cast("string")))
     structs = []
     for i, v in enumerate(variables):
@@ -78,7 +78,8 @@ def summarize_by_group(df: DataFrame, group_cols: Sequence[str], variables: Sequ
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, v in enumerate(variables):
         aggs += _cont_aggs(v, i)
-    grouped = df.groupBy(*[_c(g).alias(n) for g, n in zip(group_cols, names)]).agg(*aggs)
+    keys = {n: _c(g) for g, n in zip(group_cols, names)}
+    grouped = with_percentiles(df.groupBy(*[g.alias(n) for n, g in keys.items()]).agg(*aggs), df, variables, keys)
     structs = []
     for i, v in enumerate(variables):
         has = F.col(f"n{i}") > 0
@@ -392,9 +393,9 @@ def box_stats(df: DataFrame, group_col: str, variable: str) -> DataFrame:
     vals = df.select(_c(group_col).alias("group"), F.when(~F.isnan(v), v).alias("v")).filter(
         F.col("group").isNotNull() & F.col("v").isNotNull())
     vals = vals.groupBy("group", "v").agg(F.count(F.lit(1)).alias("times"))  # the records are not shuffled by group
-    q = vals.groupBy("group").agg(F.sum("times").alias("n"),
-                                  F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("times")).alias("_q"))
-    q = q.select("group", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quartiles = counted_percentiles(vals.select("group", F.col("v").alias("value"), F.col("times").alias("n")), ["group"])
+    q = vals.groupBy("group").agg(F.sum("times").alias("n")).join(quartiles, "group").select(
+        "group", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
