@@ -94,12 +94,13 @@ def _half_days(t: Column) -> Column:
     return 2 * F.unix_date(day) + (t != day.cast("timestamp_ntz")).cast("int")
 
 
-def period_segments(calendar: DataFrame) -> DataFrame:
+def period_segments(calendar: DataFrame, end_of_day: bool = False) -> DataFrame:
     """Disjoint stretches of time, in half days, each with the last calendar row that holds it.
 
-    Bounds are midnights, so a period's last day belongs to it at 00:00 only.
+    Bounds are midnights, so a period's last day belongs to it at 00:00 only, or as a whole with ``end_of_day``.
     """
-    spans = valid_periods(calendar).withColumns({"low": 2 * F.unix_date("start"), "until": 2 * F.unix_date("end") + 1})
+    spans = valid_periods(calendar).withColumns(
+        {"low": 2 * F.unix_date("start"), "until": 2 * F.unix_date("end") + (2 if end_of_day else 1)})
     return cut_spans(spans, F.struct("period_name", "start", "end")).filter(F.col("value").isNotNull())
 
 
@@ -109,14 +110,15 @@ def _lineage(match: Column) -> Column:
                  F.lit("..."), match["end"].cast("string")))
 
 
-def link_periods(df: DataFrame, calendar: DataFrame, time_col: str, out_col: str, lineage_col: str | None = None) -> DataFrame:
+def link_periods(df: DataFrame, calendar: DataFrame, time_col: str, out_col: str, lineage_col: str | None = None,
+                 end_of_day: bool = False) -> DataFrame:
     """Left point-in-interval link: start 00:00 <= time <= end 00:00; the last calendar row wins.
 
-    Row count never changes, as segments are disjoint. A NULL time or no match gives NULL. The records, which may be
+    With ``end_of_day`` a period lasts through its last day. Row count never changes, as segments are disjoint. A NULL time or no match gives NULL. The records, which may be
     a stream, stay in place: the broadcast segments number twice the calendar's rows at most, however long the periods.
     """
     keep = [_c(c) for c in df.columns if c not in (out_col, lineage_col)]
-    segments = F.broadcast(period_segments(calendar).select(*[F.col(c).alias(f"_{c}") for c in ("low", "until", "value")]))
+    segments = F.broadcast(period_segments(calendar, end_of_day).select(*[F.col(c).alias(f"_{c}") for c in ("low", "until", "value")]))
     placed = df.withColumn("_at", _half_days(_c(time_col)))
     linked = placed.join(segments, (F.col("_low") <= F.col("_at")) & (F.col("_at") < F.col("_until")), "left")
     extra = [F.col("_value.period_name").alias(out_col)]

@@ -45,7 +45,6 @@ def duplicate_headers(headers: DataFrame, sheet: str | None = None) -> DataFrame
             .orderBy("sheet_name", "column_name"))
 
 
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
 #: What tells the records of one chart apart.
 TRIAGE_COLUMNS = ("delivery_time", "delivery_time_1", "baby_no", "parto_no", "deliver_mode", "acc_no")
 
@@ -67,26 +66,20 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.xxhash64(nulls, *values)
 
 
-def duplicate_rows(df: DataFrame, row_id: str = P.ROW_ID, fingerprint=row_fingerprint,
-                   max_broadcast: int = MAX_BROADCAST_FINGERPRINTS, **skew) -> DataFrame:
+def duplicate_rows(df: DataFrame, row_id: str = P.ROW_ID, fingerprint=row_fingerprint, **skew) -> DataFrame:
     """Every member of each set of rows identical in all columns but ``row_id`` (NULL = NULL, NaN = NaN).
 
     The whole table is shuffled only as (fingerprint, row id) pairs: fingerprints held by more than
     one row mark the candidates, which are the only rows compared on every column. Identical rows
     share a fingerprint, so no duplicate is missed, and the exact comparison removes collisions.
-    The candidate fingerprints are broadcast when their counted number is within ``max_broadcast``;
-    otherwise they are joined with hot fingerprints salted.
+    Rows of fingerprints that occur very often are spread over all tasks.
     """
     keys = [c for c in df.columns if c != row_id]
     hashed = df.withColumn("_fp", fingerprint(df, keys))
     # Both intermediate tables are stored once, so later steps neither rescan nor rehash the input.
     per_fp = cut_lineage(hashed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_fp_rows")).filter("_fp_rows > 1"),
                          cache=False)
-    n_fp = per_fp.count()
-    if n_fp <= max_broadcast:
-        candidates = hashed.join(F.broadcast(per_fp.select("_fp")), "_fp", "left_semi")
-    else:
-        candidates = attach_key_table(hashed, per_fp, ["_fp"], "_fp_rows", spread_by=row_id, how="inner", **skew)
+    candidates = attach_key_table(hashed, per_fp, ["_fp"], "_fp_rows", spread_by=row_id, how="inner", **skew)
     candidates = cut_lineage(candidates.select(*[_c(c) for c in df.columns]), cache=False)
     stats = {"first_row_id": F.min(_c(row_id))}
     with_stats = attach_group_stats(candidates, keys, stats, spread_by=row_id, count_name="group_size", **skew)
@@ -158,6 +151,17 @@ def _first_examples(violations: DataFrame, k: int, row_id: str) -> DataFrame:
                                                           lambda s: s["value"]), ", ").alias("examples")))
 
 
+def rules_by_name(columns: Sequence[str], rules: dict[str, tuple[float, float]] = P.RANGE_RULES) -> dict[str, tuple[float, float]]:
+    """``rules`` for the given columns, with the bounds of age and BMI for the columns that hold them under other names.
+
+    Ages are looked for in the usual columns, and only without those in any whose name speaks of an age.
+    """
+    ages = [c for c in columns if c.lower() in P.AGE_COLUMNS] or [
+        c for c in columns if "age" in c.lower() and not any(word in c.lower() for word in P.NOT_AGE)]
+    found = {c: rules["age"] for c in ages} | {c: rules["bmi"] for c in columns if "bmi" in c.lower()}
+    return found | {c: bounds for c, bounds in rules.items() if c in columns}
+
+
 def range_violations(df: DataFrame, rules: dict[str, tuple[float, float]] = P.RANGE_RULES, examples: int = 10,
                      row_id: str = P.ROW_ID) -> DataFrame:
     """Per checked column: values strictly outside inclusive bounds, with the first examples by row."""
@@ -167,7 +171,7 @@ def range_violations(df: DataFrame, rules: dict[str, tuple[float, float]] = P.RA
     spark = df.sparkSession
     bounds = spark.createDataFrame([(i, c, float(lo), float(hi)) for i, (c, lo, hi) in enumerate(present)],
                                    "position bigint, column string, low double, high double")
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), _c(c).cast("double").alias("v"),
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), _c(c).try_cast("double").alias("v"),
                                _c(c).cast("string").alias("value")) for c, _, _ in present])
     long = df.select(_c(row_id).alias(row_id), F.explode(pairs).alias("p")).select(row_id, "p.*")
     long = long.filter(F.col("v").isNotNull() & ~F.isnan("v"))

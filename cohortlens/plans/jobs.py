@@ -194,7 +194,7 @@ def audit_raw_export(spark: SparkSession, folder: str) -> DataFrame:
     dup_headers = quality.duplicate_headers(headers, "records")
     dup_rows = quality.duplicate_rows(raw)
     dup_ids = quality.duplicate_ids(records)
-    ranges = quality.range_violations(records)
+    ranges = quality.range_violations(records, quality.rules_by_name(records.columns))
     gestation = ("gestat_week", "gestat_day", "gestat_days_all")
     unit = quality.unit_consistency(records.withColumns(
         {c: F.lit(None).cast("double") for c in gestation if c not in records.columns}))

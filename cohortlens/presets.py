@@ -68,6 +68,10 @@ RANGE_RULES = {
     "a_s_5": (0, 10),
 }
 
+# Names under which exports keep the mother's age, and words that tell other columns with "age" in their name.
+AGE_COLUMNS = ("age", "maternal_age", "mom_age")
+NOT_AGE = ("gest", "stage")
+
 # Identifier columns, the repeated-key column and the timestamp pair.
 ID_COLUMNS = ("parto_no", "baby_no", "chart", "acc_no")
 KEY_COLUMN = "chart"

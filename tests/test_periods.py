@@ -23,6 +23,8 @@ def test_end_day_is_midnight_and_cutpoints_include_it(spark):
     recs = _records(spark, [dt.datetime(2023, 3, 19, 0, 0), dt.datetime(2023, 3, 19, 10, 0), None])
     out = periods.link_periods(recs, cal, "delivery_time", "p").orderBy("row_id").collect()
     assert [r["p"] for r in out] == ["strict", None, None]
+    whole = periods.link_periods(recs, cal, "delivery_time", "p", end_of_day=True).orderBy("row_id").collect()
+    assert [r["p"] for r in whole] == ["strict", "strict", None]
     cut = recs.select(periods.cutpoint_period("delivery_time").alias("c")).orderBy("row_id").collect()
     assert [r["c"] for r in cut] == ["strict_covid_policy_period", "strict_covid_policy_period", None]
 

@@ -29,11 +29,19 @@ def test_duplicate_rows_survive_fingerprint_collisions(spark):
     df = spark.createDataFrame(rows, "row_id bigint, p string, q string, v double")
     expected = {1: (2, 1), 3: (2, 1), 4: (2, 4), 5: (2, 4), 6: (2, 6), 7: (2, 6)}
     collide = lambda frame, columns: F.lit(7).cast("long")
-    for kwargs in ({}, {"fingerprint": collide}, {"max_broadcast": 0}, {"fingerprint": collide, "max_broadcast": 0}):
-        out = quality.duplicate_rows(df, hot_min_rows=2, **kwargs).collect()
+    for kwargs in ({}, {"fingerprint": collide}, {"hot_min_rows": 2}, {"fingerprint": collide, "hot_min_rows": 2}):
+        out = quality.duplicate_rows(df, **kwargs).collect()
         assert {r["row_id"]: (r["group_size"], r["first_row_id"]) for r in out} == expected, kwargs
 
 
+def test_ranges_find_ages_and_bmi_under_other_names(spark):
+    assert quality.rules_by_name(["mom_age", "father_age", "stage1_mins"]) == {"mom_age": (10, 60), "stage1_mins": (0, 1440)}
+    df = spark.createDataFrame([(1, 61, "9.5", 70, 99), (2, 60, "about 20", 70, 99), (3, None, "10", 70, 99)],
+                               "row_id bigint, age_at_birth int, bmi_before string, gestage int, stage int")
+    out = quality.range_violations(df, quality.rules_by_name(df.columns)).collect()
+    assert [(r["column"], r["violations"], r["examples"]) for r in out] == [("age_at_birth", 1, "61"), ("bmi_before", 1, "9.5")]
+
+
 def test_duplicate_key_triage_reasons(spark):
     rows = [
         (1, "twin", "p1", "b1", "a1", "NSD", 1.0), (2, "twin", "p1", "b2", "a1", "NSD", 1.0),
