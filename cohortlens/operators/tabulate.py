@@ -17,6 +17,7 @@ from cohortlens.functions.fmt import fixed
 from cohortlens.functions.numeric import safe_ratio
 from cohortlens.functions.text import col_of
 from cohortlens.operators.percentiles import counted_percentiles, with_percentiles
+from cohortlens.session import cut_lineage
 
 OVERALL = "Overall"
 MISSING = "<MISSING>"
@@ -392,7 +393,8 @@ def box_stats(df: DataFrame, group_col: str, variable: str) -> DataFrame:
     v = _c(variable).cast("double")
     vals = df.select(_c(group_col).alias("group"), F.when(~F.isnan(v), v).alias("v")).filter(
         F.col("group").isNotNull() & F.col("v").isNotNull())
-    vals = vals.groupBy("group", "v").agg(F.count(F.lit(1)).alias("times"))  # the records are not shuffled by group
+    # Counted values are stored, so the records are read once and never shuffled by group.
+    vals = cut_lineage(vals.groupBy("group", "v").agg(F.count(F.lit(1)).alias("times")), cache=False)
     quartiles = counted_percentiles(vals.select("group", F.col("v").alias("value"), F.col("times").alias("n")), ["group"])
     q = vals.groupBy("group").agg(F.sum("times").alias("n")).join(quartiles, "group").select(
         "group", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
