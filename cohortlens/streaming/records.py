@@ -25,6 +25,9 @@ RECORD_FLAG_COLUMNS = ("row_id", "FLAG_STAGE1_EXTREME", "FLAG_STAGE2_NEGATIVE",
                        "FLAG_DELIVERY_TIME_CONFLICT", "FLAG_GESTAT_INCONSISTENT", "LABOR_ONSET_GROUP_FINAL",
                        "DELIVERY_MODE_GROUP_FINAL", "COVID_POLICY_PERIOD_FINAL")
 
+#: Each micro-batch costs some seconds whatever it holds, so small files are taken together.
+BATCH_BYTES = 1 << 30
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -47,11 +50,14 @@ def stream_base(spark: SparkSession, folder: str, name: str, root: str | None =
     return os.path.join(root or output_root(spark), "streams", source, name)
 
 
-def read_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The record table as a stream, with the batch table's schema and NaN read as NULL."""
+def read_record_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The record table as a stream, with the batch table's schema and NaN read as NULL.
+
+    A micro-batch takes the files that have come, up to ``batch_bytes``, but at least one.
+    """
     path = tables.table_path(folder, tables.RECORDS)
     schema = tables.read_table(spark, folder, tables.RECORDS).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
               .parquet(stream_source_path(spark, path)))
     return tables.nan_as_null(stream)
 
