@@ -33,3 +33,11 @@ def test_monthly_counts_take_small_files_together(spark, several_files, tmp_path
     batch = streaming.monthly_onset_counts(tables.load_records(spark, several_files))
     assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
     assert _batches(spark, several_files, "monthly_counts", root) == ["0"]
+
+
+def test_repeated_charts_take_small_files_together(spark, several_files, tmp_path):
+    root = str(tmp_path / "out")
+    streamed = streaming.stream_repeated_charts(spark, several_files, root)
+    batch = clean.duplicate_key_flag(tables.load_records(spark, several_files)).select("row_id", "FLAG_DUPLICATE_CHART")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert _batches(spark, several_files, "repeated_charts", root) == ["0"]
