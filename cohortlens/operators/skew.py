@@ -61,7 +61,8 @@ def attach_key_table(df: DataFrame, per_key: DataFrame, keys: list[str], count_n
                   F.pmod(F.xxhash64(F.col(f"`{spread_by}`")), F.lit(salt_buckets))).otherwise(F.xxhash64(*[F.col(f"`{k}`") for k in keys]))
     with_hot = with_hot.withColumn("_salt", salt)
     cold_cond = reduce(lambda a, b: a & b, [F.col(f"`{k}`").eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)])
-    out = with_hot.join(cold, cold_cond & (F.col("_salt") == F.col("_csalt")), "left")
+    # The rows of ``df`` may be wide; a hash table of the narrow keys spares sorting them.
+    out = with_hot.join(cold.hint("shuffle_hash"), cold_cond & (F.col("_salt") == F.col("_csalt")), "left")
     if how == "inner":
         out = out.filter(F.col("_is_hot").isNotNull() | F.col("_is_cold").isNotNull())
     elif how != "left":

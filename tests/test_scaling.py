@@ -41,3 +41,11 @@ def test_repeated_charts_take_small_files_together(spark, several_files, tmp_pat
     batch = clean.duplicate_key_flag(tables.load_records(spark, several_files)).select("row_id", "FLAG_DUPLICATE_CHART")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert _batches(spark, several_files, "repeated_charts", root) == ["0"]
+
+
+def test_wide_rows_are_not_sorted_to_flag_repeated_charts(spark):
+    rows = spark.range(100).select(F.col("id").alias("row_id"), (F.col("id") % 60).cast("string").alias("chart"))
+    flagged = clean.duplicate_key_flag(rows)
+    assert flagged.filter("FLAG_DUPLICATE_CHART = 1").count() == 80
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
