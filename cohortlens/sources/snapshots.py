@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 CONTENTS = "contents"
+#: Folders that a task writes side by side; only beyond that many does Spark sort its rows by folder.
+OPEN_FOLDERS = 32
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -31,9 +33,16 @@ def snapshot_complete(spark: SparkSession, path: str) -> bool:
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a stage, replacing any earlier attempt at the same path."""
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    conf, key = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, max(OPEN_FOLDERS, int(before)))
+    try:
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(key, before)
 
 
 def read_snapshot(spark: SparkSession, path: str, stage: str = "stage") -> DataFrame:

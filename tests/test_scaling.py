@@ -49,3 +49,12 @@ def test_wide_rows_are_not_sorted_to_flag_repeated_charts(spark):
     assert flagged.filter("FLAG_DUPLICATE_CHART = 1").count() == 80
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_folders_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(key))), write(self, path)))
+    before, path = spark.conf.get(key), str(tmp_path / "stage")
+    snapshots.write_snapshot(spark.range(1000).withColumn("folder", F.col("id") % 50), path, ["folder"])
+    assert seen[0] > 1 and spark.conf.get(key) == before
+    assert snapshots.read_snapshot(spark, path).groupBy("folder").count().filter("count = 20").count() == 50
