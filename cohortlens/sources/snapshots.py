@@ -32,7 +32,7 @@ def snapshot_complete(spark: SparkSession, path: str) -> bool:
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a stage, replacing any earlier attempt at the same path."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if not partition_by:
         writer.parquet(path)
         return

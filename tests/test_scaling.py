@@ -58,3 +58,8 @@ def test_folders_are_written_side_by_side(spark, tmp_path, monkeypatch):
     snapshots.write_snapshot(spark.range(1000).withColumn("folder", F.col("id") % 50), path, ["folder"])
     assert seen[0] > 1 and spark.conf.get(key) == before
     assert snapshots.read_snapshot(spark, path).groupBy("folder").count().filter("count = 20").count() == 50
+
+
+def test_stages_are_stored_compactly(spark, tmp_path):
+    snapshots.write_snapshot(spark.range(10).coalesce(1), str(tmp_path / "stage"))
+    assert any(name.endswith(".zstd.parquet") for name in os.listdir(tmp_path / "stage"))
