@@ -63,3 +63,18 @@ def test_folders_are_written_side_by_side(spark, tmp_path, monkeypatch):
 def test_stages_are_stored_compactly(spark, tmp_path):
     snapshots.write_snapshot(spark.range(10).coalesce(1), str(tmp_path / "stage"))
     assert any(name.endswith(".zstd.parquet") for name in os.listdir(tmp_path / "stage"))
+
+
+def test_reports_share_the_stored_study_records(spark, several_files):
+    reports = models.baseline_table, models.odds_ratio_table, models.secondary_outcomes_table
+    before = [report(spark, several_files).collect() for report in reports]
+    common.keep_study(spark, several_files)
+    for variant in ("base", "final"):
+        files = common.cohort(spark, several_files, variant).inputFiles()
+        assert files and all(f"/{common.STUDY}/" in f for f in files)
+    after = [report(spark, several_files).collect() for report in reports]
+    for old, new in zip(before, after):
+        assert len(old) == len(new) > 0
+        for a, b in zip(old, new):  # sums of doubles depend on the order of the rows
+            assert all(x == (pytest.approx(y, rel=1e-6) if isinstance(y, float) else y) for x, y in zip(a, b))
+    assert not pipeline.StageStore(spark, several_files).complete("v03")
