@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens import presets as P
 from cohortlens.operators import inference, publication
 from cohortlens.plans import common
+from cohortlens.session import cut_lineage
 
 OUTCOMES = {"cesarean": "CS_BINARY_FINAL", "operative": "OPERATIVE_DELIVERY_BINARY_FINAL"}
 SECONDARY_BINARY = ("OPERATIVE_DELIVERY_BINARY_FINAL", "VAGINAL_BIRTH_BINARY_FINAL", "LOW_APGAR_5")
@@ -54,7 +55,8 @@ def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensitivity_refit(spark: SparkSession, folder: str) -> DataFrame:
     """The adjusted cesarean model without records flagged for onset review."""
-    cohort = with_exposure(final_cohort(spark, folder))
+    cohort = cut_lineage(with_exposure(final_cohort(spark, folder)).select(  # labels are derived once, for the counts and the model
+        "CS_BINARY_FINAL", "FLAG_LABOR_ONSET_REQUIRES_REVIEW", EXPOSURE, *P.COVARIATES), cache=False)
     counts = cohort.agg(F.count_if(~F.coalesce(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW") == 0, F.lit(False))).alias("excluded"),
                         F.count_if(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW") == 0).alias("remaining")).first()
     res = _logit(cohort.filter(F.col("FLAG_LABOR_ONSET_REQUIRES_REVIEW") == 0), "CS_BINARY_FINAL", P.COVARIATES)
