@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortlens import presets as P
 from cohortlens.functions.numeric import flag
-from cohortlens.operators.skew import attach_key_table
 from cohortlens.plans import stages
 from cohortlens.sources import snapshots, tables
 
@@ -50,7 +49,7 @@ class ArrivalStore:
         if not until:
             if schema is None:
                 raise FileNotFoundError(f"no complete arrival of {table} under {self.root}")
-            return self.spark.createDataFrame([], f"{schema}, arrival int")
+            return self.spark.createDataFrame([], f"{schema}, arrival int").limit(0)  # known to be empty when it is planned
         return self.spark.read.option("basePath", os.path.join(self.root, table)).parquet(
             *[self.path(table, n) for n in range(1, until + 1)])
 
@@ -68,21 +67,25 @@ class ArrivalStore:
 def chart_counts(store: ArrivalStore, new: DataFrame, arrival: int, key: str = P.KEY_COLUMN) -> DataFrame:
     """Per key of the ``new`` records: their number ``n``, how many came ``before``, and the record that was alone before.
 
-    Earlier arrivals take part with one row for each of their keys. NULL is a key like any other.
+    Earlier arrivals take part with one row for each of their keys. NULL is a key like any other. The keys grow with
+    the records, so none of them go through the driver.
     """
     own = new.groupBy(F.col(f"`{key}`").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"), F.min(P.ROW_ID).alias("row_id"))
     known = store.read("charts", CHART_SCHEMA, until=arrival - 1).select(F.col("key").alias("_key"), F.col("n").alias("_n"), F.col("row_id").alias("_row"))
-    earlier = known.join(own.select("key"), F.col("_key").eqNullSafe(F.col("key")), "left_semi").groupBy("_key").agg(
+    earlier = known.join(own.select("key").hint("merge"), F.col("_key").eqNullSafe(F.col("key")), "left_semi").groupBy("_key").agg(
         F.sum("_n").alias("before"), F.min("_row").alias("_first"))
-    return own.join(earlier, F.col("_key").eqNullSafe(F.col("key")), "left").select(
+    return own.join(earlier.hint("merge"), F.col("_key").eqNullSafe(F.col("key")), "left").select(
         "key", "n", "row_id", F.coalesce("before", F.lit(0)).alias("before"), F.when(F.col("before") == 1, F.col("_first")).alias("alone_before"))
 
 
 def flag_repeated(store: ArrivalStore, new: DataFrame, arrival: int, again: bool = False, key: str = P.KEY_COLUMN) -> DataFrame:
     """``new`` with FLAG_DUPLICATE_CHART as of this arrival; the store gets the arrival's charts."""
     charts = store.keep("charts", arrival, chart_counts(store, new, arrival, key), again)
-    per_key = charts.select(F.col("key").alias(key), F.col("n").alias("_n"), (F.col("n") + F.col("before")).alias("_all"))
-    return attach_key_table(new, per_key, [key], "_n", spread_by=P.ROW_ID).withColumn(FLAG, flag(F.col("_all") > 1)).drop("_n", "_all")
+    # Only a chart's single record is looked up, by its id, so a chart of very many records burdens no task.
+    alone = charts.filter("n + before = 1").select(F.col("row_id").alias("_row"), F.col("key").alias("_key"))
+    same = F.col(P.ROW_ID).eqNullSafe(F.col("_row")) & F.col(f"`{key}`").cast("string").eqNullSafe(F.col("_key"))
+    found = new.join(alone.withColumn("_alone", F.lit(True)).hint("shuffle_hash"), same, "left")
+    return found.withColumn(FLAG, flag(F.col("_alone").isNull())).drop("_row", "_key", "_alone")
 
 
 def with_corrections(store: ArrivalStore, records: DataFrame, until: int | None = None) -> DataFrame:

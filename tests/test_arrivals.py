@@ -66,3 +66,12 @@ def test_streamed_flags_are_corrected_after_a_restart(spark, whole, tmp_path):
         whole.filter(F.col("row_id") % 3 == n).coalesce(1).write.mode("append").parquet(str(folder / "birth_records.parquet"))
         out = streaming.stream_repeated_charts(spark, str(folder), root)
         assert rows_of(out, "row_id", arrivals.FLAG) == rows_of(clean.duplicate_key_flag(whole.filter(F.col("row_id") % 3 <= n)), "row_id", arrivals.FLAG)
+
+
+def test_charts_are_not_sent_to_the_driver(spark, tmp_path):
+    store = arrivals.ArrivalStore(spark, str(tmp_path))
+    for n in (1, 2):
+        new = spark.range(50).selectExpr(f"id + {50 * n} AS row_id", "CAST(id % 40 AS string) AS chart")
+        for df in (arrivals.chart_counts(store, new, n), arrivals.flag_repeated(store, new, n)):
+            assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+        store.commit(n)
