@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from cohortlens.operators import clean
-from cohortlens.plans import common, models, pipeline
+from cohortlens.operators import clean, quality
+from cohortlens.plans import common, jobs, models, pipeline
 from cohortlens.sources import snapshots, tables
 from cohortlens.streaming import records as streaming
 
@@ -78,3 +78,11 @@ def test_reports_share_the_stored_study_records(spark, several_files):
         for a, b in zip(old, new):  # sums of doubles depend on the order of the rows
             assert all(x == (pytest.approx(y, rel=1e-6) if isinstance(y, float) else y) for x, y in zip(a, b))
     assert not pipeline.StageStore(spark, several_files).complete("v03")
+
+
+def test_chart_details_read_the_written_triage(spark, sf001, monkeypatch):
+    read, detail = [], quality.duplicate_key_detail
+    monkeypatch.setattr(quality, "duplicate_key_detail", lambda df, triage: (read.extend(triage.inputFiles()), detail(df, triage))[1])
+    found = {r["topic"]: r["count"] for r in jobs.explore_suspect_columns(spark, sf001).collect()}
+    assert read and all("/chart_triage/" in f for f in read)
+    assert found["repeated_chart"] == quality.duplicate_key_triage(tables.load_records(spark, sf001)).count() > 0
