@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from cohortlens.operators import clean, quality
+from cohortlens.operators import clean, profile, quality
 from cohortlens.plans import common, jobs, models, pipeline
 from cohortlens.sources import snapshots, tables
 from cohortlens.streaming import records as streaming
@@ -86,3 +86,12 @@ def test_chart_details_read_the_written_triage(spark, sf001, monkeypatch):
     found = {r["topic"]: r["count"] for r in jobs.explore_suspect_columns(spark, sf001).collect()}
     assert read and all("/chart_triage/" in f for f in read)
     assert found["repeated_chart"] == quality.duplicate_key_triage(tables.load_records(spark, sf001)).count() > 0
+
+
+def test_an_audit_counts_all_values_once(spark, sf001, monkeypatch):
+    calls, count = [], profile.column_value_counts
+    monkeypatch.setattr(profile, "column_value_counts", lambda *a: (calls.append(a), count(*a))[1])
+    assert jobs.audit_raw_export(spark, sf001).count() > 0
+    assert len(calls) == 1
+    written = spark.read.parquet(os.path.join(pipeline.StageStore(spark, sf001).report_dir("audit"), "category_value_counts"))
+    assert sorted(map(str, written.collect())) == sorted(map(str, profile.category_value_counts(tables.load_records(spark, sf001)).collect()))
