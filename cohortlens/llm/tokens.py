@@ -77,15 +77,25 @@ class Encoder:
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self.pieces(t) if t else [] for t in texts]
-        fresh = set().union(*cut).difference(self.known)
-        self.known.update(self.encode_pieces(list(fresh)))
-        out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-        full = len(self.known) > _REMEMBERED  # then it already has the frequent pieces
-        for piece in fresh:
-            if full or len(piece) > _SHORT:
-                del self.known[piece]
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        Each piece is looked up once. Only unknown pieces outlive their text, with their places in it.
+        """
+        out, gaps = [], []
+        for text in texts:
+            pieces = self.pieces(text) if text else []
+            ids = list(map(self.known.get, pieces))
+            missing = [(at, pieces[at]) for at, found in enumerate(ids) if found is None]
+            out.append(ids if missing else b"".join(ids))
+            gaps.append(missing)
+        fresh = self.encode_pieces(list({piece for missing in gaps for _, piece in missing}))
+        for n, missing in enumerate(gaps):
+            if missing:
+                for at, piece in missing:
+                    out[n][at] = fresh[piece]
+                out[n] = b"".join(out[n])
+        if len(self.known) < _REMEMBERED:  # else it already has the frequent pieces
+            self.known.update((piece, ids) for piece, ids in fresh.items() if len(piece) <= _SHORT)
         return out
 
 
@@ -147,4 +157,5 @@ def token_digests(tokens: DataFrame) -> DataFrame:
                                              ["doc_id", "n_tokens", "ids_crc32"])
 
     sized = tokens.mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long")
+    sized = store(sized)  # sorting by id reads its rows twice, and the files are longer to read
     return running_start(sized, "doc_id", "n_tokens").select("doc_id", "start", "n_tokens", "ids_crc32")

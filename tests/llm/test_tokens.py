@@ -41,3 +41,16 @@ def test_files_hold_the_ids_of_every_text(spark, path, sf001, tmp_path):
 def test_no_documents(spark, path, tmp_path):
     tokens.write_tokens(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "out"), path)
     assert tokens.token_digests(tokens.read_tokens(spark, str(tmp_path / "out"))).count() == 0
+
+
+def test_digests_read_the_files_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    written = spark.range(40).selectExpr("id AS doc_id", "array(CAST(id AS int), 0) AS ids").mapInArrow(counted, "doc_id long, ids array<int>")
+    assert [r.start for r in tokens.token_digests(written).orderBy("doc_id").collect()] == list(range(0, 80, 2))
+    assert seen.value == 40
