@@ -104,12 +104,6 @@ def period_segments(calendar: DataFrame, end_of_day: bool = False) -> DataFrame:
     return cut_spans(spans, F.struct("period_name", "start", "end")).filter(F.col("value").isNotNull())
 
 
-def _lineage(match: Column) -> Column:
-    return F.when(match.isNull(), F.lit("no_period_matched")).otherwise(
-        F.concat(F.lit("calendar:"), match["period_name"], F.lit(":"), match["start"].cast("string"),
-                 F.lit("..."), match["end"].cast("string")))
-
-
 def link_periods(df: DataFrame, calendar: DataFrame, time_col: str, out_col: str, lineage_col: str | None = None,
                  end_of_day: bool = False) -> DataFrame:
     """Left point-in-interval link: start 00:00 <= time <= end 00:00; the last calendar row wins.
@@ -118,12 +112,15 @@ def link_periods(df: DataFrame, calendar: DataFrame, time_col: str, out_col: str
     a stream, stay in place: the broadcast segments number twice the calendar's rows at most, however long the periods.
     """
     keep = [_c(c) for c in df.columns if c not in (out_col, lineage_col)]
-    segments = F.broadcast(period_segments(calendar, end_of_day).select(*[F.col(c).alias(f"_{c}") for c in ("low", "until", "value")]))
+    rule = F.concat(F.lit("calendar:"), "value.period_name", F.lit(":"), F.col("value.start").cast("string"), F.lit("..."),
+                    F.col("value.end").cast("string"))
+    segments = F.broadcast(period_segments(calendar, end_of_day).select(
+        F.col("low").alias("_low"), F.col("until").alias("_until"), F.col("value.period_name").alias("_period"), rule.alias("_rule")))
     placed = df.withColumn("_at", _half_days(_c(time_col)))
     linked = placed.join(segments, (F.col("_low") <= F.col("_at")) & (F.col("_at") < F.col("_until")), "left")
-    extra = [F.col("_value.period_name").alias(out_col)]
+    extra = [F.col("_period").alias(out_col)]
     if lineage_col:
-        extra.append(_lineage(F.col("_value")).alias(lineage_col))
+        extra.append(F.coalesce("_rule", F.lit("no_period_matched")).alias(lineage_col))
     return linked.select(*keep, *extra)
 
 

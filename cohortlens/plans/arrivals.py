@@ -67,15 +67,15 @@ class ArrivalStore:
 def chart_counts(store: ArrivalStore, new: DataFrame, arrival: int, key: str = P.KEY_COLUMN) -> DataFrame:
     """Per key of the ``new`` records: their number ``n``, how many came ``before``, and the record that was alone before.
 
-    Earlier arrivals take part with one row for each of their keys. NULL is a key like any other. The keys grow with
-    the records, so none of them go through the driver.
+    Earlier arrivals take part with one row for each of their keys. NULL is a key like any other. New records and earlier
+    keys are grouped together, in one shuffle and without sorting; none of them go through the driver.
     """
-    own = new.groupBy(F.col(f"`{key}`").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"), F.min(P.ROW_ID).alias("row_id"))
-    known = store.read("charts", CHART_SCHEMA, until=arrival - 1).select(F.col("key").alias("_key"), F.col("n").alias("_n"), F.col("row_id").alias("_row"))
-    earlier = known.join(own.select("key").hint("merge"), F.col("_key").eqNullSafe(F.col("key")), "left_semi").groupBy("_key").agg(
-        F.sum("_n").alias("before"), F.min("_row").alias("_first"))
-    return own.join(earlier.hint("merge"), F.col("_key").eqNullSafe(F.col("key")), "left").select(
-        "key", "n", "row_id", F.coalesce("before", F.lit(0)).alias("before"), F.when(F.col("before") == 1, F.col("_first")).alias("alone_before"))
+    own = new.select(F.col(f"`{key}`").cast("string").alias("key"), F.lit(1).cast("long").alias("_own"), F.col(P.ROW_ID).alias("_own_row"))
+    known = store.read("charts", CHART_SCHEMA, until=arrival - 1).select("key", F.col("n").alias("_known"), F.col("row_id").alias("_known_row"))
+    met = own.unionByName(known, allowMissingColumns=True).groupBy("key").agg(
+        F.sum("_own").alias("n"), F.min("_own_row").alias("row_id"), F.coalesce(F.sum("_known"), F.lit(0)).alias("before"),
+        F.min("_known_row").alias("_first"))
+    return met.filter("n > 0").select("key", "n", "row_id", "before", F.when(F.col("before") == 1, F.col("_first")).alias("alone_before"))
 
 
 def flag_repeated(store: ArrivalStore, new: DataFrame, arrival: int, again: bool = False, key: str = P.KEY_COLUMN) -> DataFrame:

@@ -75,3 +75,13 @@ def test_charts_are_not_sent_to_the_driver(spark, tmp_path):
         for df in (arrivals.chart_counts(store, new, n), arrivals.flag_repeated(store, new, n)):
             assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
         store.commit(n)
+
+
+def test_charts_take_one_shuffle(spark, tmp_path):
+    store = arrivals.ArrivalStore(spark, str(tmp_path))
+    for n in (1, 2):
+        new = spark.range(50).selectExpr(f"id + {50 * n} AS row_id", "CAST(id % 40 AS string) AS chart")
+        plan = arrivals.chart_counts(store, new, n)._jdf.queryExecution().sparkPlan().toString()
+        assert "Join" not in plan and plan.count("Range (") == 1
+        arrivals.flag_repeated(store, new, n)
+        store.commit(n)
